@@ -9,11 +9,12 @@ partial row per task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, NumericType, StringType
+from pyspark.sql.types import IntegerType, IntegralType, LongType, NumericType, StringType
 
 from tarmac.functions.parsing import is_missing_text, lenient_int
 
@@ -124,7 +125,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in cols
     ])))
-    distinct = pairs.groupBy("column_name", "value").agg()
+    distinct = pairs.distinct()
     return distinct.groupBy("column_name").agg(
         (F.count("value") + F.max(F.col("value").isNull().cast("long"))).alias("n_distinct"))
 
@@ -167,48 +168,96 @@ def subset_has_no_label(df: DataFrame, predicate: Column, label: str) -> DataFra
             .withColumn("holds", F.col("n_cancelled_with_label") == 0))
 
 
-def _pair_moments(a: str, b: str, tag: str) -> list[Column]:
-    both = F.col(a).isNotNull() & F.col(b).isNotNull()
-    xa = F.when(both, F.col(a)).cast("double")
-    xb = F.when(both, F.col(b)).cast("double")
-    return [F.covar_pop(xa, xb).alias(f"_c{tag}"), F.var_pop(xa).alias(f"_a{tag}"),
-            F.var_pop(xb).alias(f"_b{tag}")]
+def pair_moment_sums(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Exact co-moment sums of ``cols`` per null pattern.
 
-
-def _pair_corr(tag: str) -> Column:
-    """Pearson correlation from moments; null when undefined, never an error."""
-    return F.try_divide(F.col(f"_c{tag}"), F.sqrt(F.col(f"_a{tag}") * F.col(f"_b{tag}")))
-
-
-def _diag(tag: str) -> Column:
-    return F.when(F.col(f"_a{tag}") > 0, F.lit(1.0)).cast("double")
+    One row per null pattern (``mask``, bit i set when ``cols[i]`` is null)
+    with the row count ``n``, the sum ``s{i}`` of each column and the sum
+    ``p{i}_{j}`` (i <= j) of each product. Integer columns are summed as
+    64-bit integers within each task (one task's values cannot overflow
+    them) and the per-task sums are merged as decimals, so the totals are
+    exact at any scale. Floating-point columns are summed as doubles. Both
+    levels are plain sums: one row per record, combined map-side, and the
+    result has at most 2^len(cols) rows (in practice a handful).
+    """
+    integral = {f.name for f in df.schema.fields if isinstance(f.dataType, IntegralType)}
+    exact = all(c in integral for c in cols)
+    kind = "long" if exact else "double"
+    mask = sum((F.col(c).isNull().cast("long") * F.lit(1 << i) for i, c in enumerate(cols)),
+               F.lit(0))
+    names = ["n"] + [f"s{i}" for i in range(len(cols))] + [
+        f"p{i}_{j}" for i in range(len(cols)) for j in range(i, len(cols))]
+    values = [F.lit(1).cast("long")] + [F.col(c).cast(kind) for c in cols] + [
+        F.col(a).cast(kind) * F.col(cols[j]).cast(kind)
+        for i, a in enumerate(cols) for j in range(i, len(cols))]
+    per_task = df.groupBy(mask.alias("mask"), F.spark_partition_id().alias("task")).agg(
+        *[F.sum(v).alias(name) for v, name in zip(values, names)])
+    merge = "decimal(38,0)" if exact else "double"
+    return per_task.groupBy("mask").agg(*[F.sum(F.col(n).cast(merge)).alias(n) for n in names])
+
+
+def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Pearson correlation of each (a, b) pair over rows where both are non-null.
+
+    The table is reduced to exact co-moment sums per null pattern in one
+    distributed pass (``pair_moment_sums``); a pair's moments add up the
+    patterns where both of its columns are present. That small table is
+    combined on the driver with exact integer arithmetic for integer
+    columns, so a constant column has a variance of exactly 0 and gives a
+    null correlation, never an error; fewer than two rows give null too.
+    One row per requested pair: pair_index, col_a, col_b, corr.
+    """
+    cols = sorted({c for p in pairs for c in p}, key=lambda c: df.columns.index(c))
+    pos = {c: i for i, c in enumerate(cols)}
+    patterns = [r.asDict() for r in pair_moment_sums(df, cols).collect()]
+
+    def num(v):
+        if v is None:
+            return 0
+        return int(v) if hasattr(v, "as_integer_ratio") and not isinstance(v, float) else v
+
+    out = []
+    for k, (a, b) in enumerate(pairs):
+        i, j = pos[a], pos[b]
+        lo, hi = min(i, j), max(i, j)
+        n = sa = sb = saa = sbb = sab = 0
+        for r in patterns:
+            if r["mask"] & ((1 << i) | (1 << j)):
+                continue
+            n += num(r["n"])
+            sa += num(r[f"s{i}"])
+            sb += num(r[f"s{j}"])
+            saa += num(r[f"p{i}_{i}"])
+            sbb += num(r[f"p{j}_{j}"])
+            sab += num(r[f"p{lo}_{hi}"])
+        var_a = n * saa - sa * sa
+        var_b = n * sbb - sb * sb
+        cov = n * sab - sa * sb
+        if a == b:
+            corr = 1.0 if var_a > 0 else None
+        elif var_a > 0 and var_b > 0:
+            corr = float(cov) / math.sqrt(float(var_a) * float(var_b))
+            corr = max(-1.0, min(1.0, corr))
+        else:
+            corr = None
+        out.append((k, a, b, corr))
+    schema = "pair_index int, col_a string, col_b string, corr double"
+    return df.sparkSession.createDataFrame(out, schema)
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns.
 
-    Nulls are dropped pair by pair. Each unordered pair is computed once
-    from population moments in a single aggregate and written both ways; a
-    constant column or fewer than two rows gives null, never an error.
+    Nulls are dropped pair by pair. Each unordered pair is computed once and
+    written both ways; the diagonal is 1.0 unless the column is constant.
     """
     cols = list(cols) if cols is not None else [
         f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-    aggs: list[Column] = []
-    tags: dict[tuple[int, int], str] = {}
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            tag = f"{i}_{j}"
-            tags[(i, j)] = tag
-            aggs += _pair_moments(a, cols[j], tag)
-    moments = df.agg(*aggs)
-    structs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            tag = tags[(min(i, j), max(i, j))]
-            value = _diag(tag) if i == j else _pair_corr(tag)
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    value.alias("corr")))
-    return _unpivot(moments, structs)
+    pairs = [(a, cols[j]) for i, a in enumerate(cols) for j in range(i, len(cols))]
+    half = pair_correlations(df, pairs)
+    mirrored = half.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
+    return half.select("col_a", "col_b", "corr").unionByName(mirrored)
 
 
 def target_correlations(df: DataFrame, target: str, cols: Sequence[str] | None = None) -> DataFrame:
@@ -217,15 +266,8 @@ def target_correlations(df: DataFrame, target: str, cols: Sequence[str] | None =
     Ties rank by column name. The ranking window sees one row per column.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
-    aggs: list[Column] = []
-    for i, c in enumerate(cols):
-        aggs += _pair_moments(c, target, str(i))
-    moments = df.agg(*aggs)
-    rows = _unpivot(moments, [
-        F.struct(F.lit(c).alias("column_name"),
-                 (_diag(str(i)) if c == target else _pair_corr(str(i))).alias("corr"))
-        for i, c in enumerate(cols)
-    ])
+    rows = pair_correlations(df, [(c, target) for c in cols]).select(
+        F.col("col_a").alias("column_name"), "corr")
     order = Window.orderBy(F.col("corr").asc_nulls_last(), F.col("column_name").asc())
     return rows.withColumn("rank", F.row_number().over(order))
 
