@@ -133,16 +133,17 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 def distinct_counts_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct counts per column (null counts as one value).
 
-    One pass with fixed-size sketches; no shuffle of values at all.
+    Values are paired with their column name and each column keeps one
+    fixed-size sketch, merged map-side; no value is shuffled, only sketches.
+    ``rsd`` is the relative standard deviation of the estimate.
     """
-    cols = df.columns
-    counted = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"_d{i}") for i, c in enumerate(cols)],
-                     *[F.max(F.col(c).isNull().cast("long")).alias(f"_z{i}") for i, c in enumerate(cols)])
-    return _unpivot(counted, [
-        F.struct(F.lit(c).alias("column_name"),
-                 (F.col(f"_d{i}") + F.coalesce(F.col(f"_z{i}"), F.lit(0))).alias("n_distinct"))
-        for i, c in enumerate(cols)
-    ])
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in df.columns
+    ])))
+    return pairs.groupBy("column_name").agg(
+        (F.approx_count_distinct("value", rsd)
+         + F.max(F.col("value").isNull().cast("long"))).alias("n_distinct"))
 
 
 def null_attribution(df: DataFrame, predicate: Column) -> DataFrame:
