@@ -8,6 +8,8 @@ models over the ``ontime_raw`` table of a table folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,42 +134,48 @@ RUN_SCHEMA = T.StructType([
 
 
 def run_train_requests(spark: SparkSession, table_dir: str, model_root: str | None = None,
-                       parallelism: int = 4) -> DataFrame:
+                       parallelism: int = 2, concurrent_runs: int = 4) -> DataFrame:
     """Run the training job of every accepted request, in request order.
 
     All requests are validated before any runs. The landed rows of every
     requested file are cleaned in one job (deduplicating within each file)
-    and persisted; each accepted request then tunes its model on its file's
-    rows and saves it, replacing the folder of earlier runs. Requests that
-    repeat an earlier (file, algorithm) pair reuse that tuning result, which
-    is identical because splits, folds and seeds are fixed.
+    and persisted. Each distinct (file, algorithm) pair is tuned once,
+    ``concurrent_runs`` at a time (Spark runs their jobs side by side);
+    requests repeating a pair share its result, which is identical because
+    splits, folds and seeds are fixed. Models are then saved in request
+    order, each replacing its folder, so every folder ends with the model
+    of the last request for that algorithm.
     """
     root = model_root or scratch_dir(spark, "models")
     requests = read_table(spark, table_dir, "train_requests")
     files = read_table(spark, table_dir, "input_files")
     checked = validate_requests(requests, files)
-    accepted = (checked.where("accepted")
-                .join(requests.select("request_id", "data_file", "requested_at"), "request_id")
-                .orderBy("requested_at", "request_id")
-                .select("request_id", "data_file", "algorithm_code")
-                .collect())
-    wanted = sorted({r.data_file for r in accepted})
-    raw = _raw(spark, table_dir).where(F.col("src_file").isin(wanted))
+    accepted_df = (checked.where("accepted")
+                   .join(requests.select("request_id", "data_file", "requested_at"), "request_id"))
+    accepted = (accepted_df.orderBy("requested_at", "request_id")
+                .select("request_id", "data_file", "algorithm_code").collect())
+    wanted = accepted_df.select(F.col("data_file").alias("src_file")).distinct()
+    raw = _raw(spark, table_dir).join(wanted, "src_file", "left_semi")
     keyed = training.keyed_model_rows(raw, group_cols=("src_file",)).persist()
-    out, done = [], {}
+    pairs = list(dict.fromkeys((r.data_file, int(r.algorithm_code)) for r in accepted))
+
+    def tune_pair(pair):
+        data_file, code = pair
+        rows = keyed.where(F.col("src_file") == data_file).drop("src_file")
+        return pair, training.tune(spark, rows, training.spec_for(code), None, parallelism)
+
+    out = []
     try:
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_runs)) as pool:
+            done = dict(pool.map(tune_pair, pairs))
         for r in accepted:
             code = int(r.algorithm_code)
-            spec = training.spec_for(code)
-            folder = f"{root}/{spec.folder}"
-            pair = (r.data_file, code)
-            if pair not in done:
-                rows = keyed.where(F.col("src_file") == r.data_file).drop("src_file")
-                done[pair] = training.tune(spark, rows, spec, None, parallelism)
-            result = done[pair]
+            folder = f"{root}/{training.MODEL_FOLDERS[code]}"
+            result = done[(r.data_file, code)]
             result.cv_model.write().overwrite().save(folder)
             best = min(m for _, _, _, m, _, _ in result.report)
-            out.append((int(r.request_id), code, spec.folder, int(result.n_rows), float(best)))
+            out.append((int(r.request_id), code, training.MODEL_FOLDERS[code],
+                        int(result.n_rows), float(best)))
     finally:
         keyed.unpersist()
     return spark.createDataFrame(out, RUN_SCHEMA)
