@@ -194,12 +194,15 @@ def linear_fit_exact(spark: SparkSession, table_dir: str) -> DataFrame:
 
     One row per term with its coefficient, the rows used and the RMSE.
     """
-    data = _linear_rows(spark, table_dir).select("features", LABEL)
-    model = LinearRegression(featuresCol="features", labelCol=LABEL, regParam=0.0,
-                             solver="normal").fit(data)
-    summary = model.summary
-    coefs = [float(model.intercept)] + [float(c) for c in model.coefficients]
-    n, rmse = int(summary.numInstances), float(summary.rootMeanSquaredError)
+    data = _linear_rows(spark, table_dir).select("features", LABEL).persist()
+    try:
+        model = LinearRegression(featuresCol="features", labelCol=LABEL, regParam=0.0,
+                                 solver="normal").fit(data)
+        summary = model.summary
+        coefs = [float(model.intercept)] + [float(c) for c in model.coefficients]
+        n, rmse = int(summary.numInstances), float(summary.rootMeanSquaredError)
+    finally:
+        data.unpersist()
     schema = "term string, coefficient double, n_rows bigint, rmse double"
     return spark.createDataFrame([(t, c, n, rmse) for t, c in zip(TERMS, coefs)], schema)
 
@@ -247,10 +250,13 @@ def decision_tree_fit(spark: SparkSession, table_dir: str, max_depth: int = 5,
     depth, is_leaf, feature, threshold (go left when value <= threshold),
     prediction, impurity and the training rows that reached the node.
     """
-    data = _linear_rows(spark, table_dir).select("features", LABEL)
-    model = DecisionTreeRegressor(featuresCol="features", labelCol=LABEL, impurity="variance",
-                                  maxDepth=max_depth, maxBins=max_bins,
-                                  seed=training.MODEL_SEED).fit(data)
+    data = _linear_rows(spark, table_dir).select("features", LABEL).persist()
+    try:
+        model = DecisionTreeRegressor(featuresCol="features", labelCol=LABEL, impurity="variance",
+                                      maxDepth=max_depth, maxBins=max_bins,
+                                      seed=training.MODEL_SEED).fit(data)
+    finally:
+        data.unpersist()
     out = []
     stack = [(model._java_obj.rootNode(), 0, 0)]
     while stack:
