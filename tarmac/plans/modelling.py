@@ -139,7 +139,7 @@ def run_train_requests(spark: SparkSession, table_dir: str, model_root: str | No
 
     All requests are validated before any runs. The landed rows of every
     requested file are cleaned in one job (deduplicating within each file)
-    and persisted. Each distinct (file, algorithm) pair is tuned once,
+    and written once as a table partitioned by file. Each distinct (file, algorithm) pair is tuned once,
     ``concurrent_runs`` at a time (Spark runs their jobs side by side);
     requests repeating a pair share its result, which is identical because
     splits, folds and seeds are fixed. Models are then saved in request
@@ -156,28 +156,31 @@ def run_train_requests(spark: SparkSession, table_dir: str, model_root: str | No
                 .select("request_id", "data_file", "algorithm_code").collect())
     wanted = accepted_df.select(F.col("data_file").alias("src_file")).distinct()
     raw = _raw(spark, table_dir).join(wanted, "src_file", "left_semi")
-    keyed = training.keyed_model_rows(raw, group_cols=("src_file",)).persist()
+    # Clean every requested file in one job and write the rows once, partitioned
+    # by file: each run then reads only its own partition, and a lost executor
+    # costs a re-read rather than a re-run of the cleaning.
+    staged = scratch_dir(spark, "model-rows")
+    keyed = training.keyed_model_rows(raw, group_cols=("src_file",))
+    keyed.hint("rebalance", "src_file").write.partitionBy("src_file").parquet(staged)
+    staged_rows = spark.read.schema(keyed.schema).parquet(staged)
     pairs = list(dict.fromkeys((r.data_file, int(r.algorithm_code)) for r in accepted))
 
     def tune_pair(pair):
         data_file, code = pair
-        rows = keyed.where(F.col("src_file") == data_file).drop("src_file")
+        rows = staged_rows.where(F.col("src_file") == data_file).drop("src_file")
         return pair, training.tune(spark, rows, training.spec_for(code), None, parallelism)
 
     out = []
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, concurrent_runs)) as pool:
-            done = dict(pool.map(tune_pair, pairs))
-        for r in accepted:
-            code = int(r.algorithm_code)
-            folder = f"{root}/{training.MODEL_FOLDERS[code]}"
-            result = done[(r.data_file, code)]
-            result.cv_model.write().overwrite().save(folder)
-            best = min(m for _, _, _, m, _, _ in result.report)
-            out.append((int(r.request_id), code, training.MODEL_FOLDERS[code],
-                        int(result.n_rows), float(best)))
-    finally:
-        keyed.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_runs)) as pool:
+        done = dict(pool.map(tune_pair, pairs))
+    for r in accepted:
+        code = int(r.algorithm_code)
+        folder = f"{root}/{training.MODEL_FOLDERS[code]}"
+        result = done[(r.data_file, code)]
+        result.cv_model.write().overwrite().save(folder)
+        best = min(m for _, _, _, m, _, _ in result.report)
+        out.append((int(r.request_id), code, training.MODEL_FOLDERS[code],
+                    int(result.n_rows), float(best)))
     return spark.createDataFrame(out, RUN_SCHEMA)
 
 
