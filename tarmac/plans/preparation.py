@@ -18,6 +18,7 @@ from tarmac.flights import (
     LEAKAGE_COLUMNS, LOAD_COLUMNS, MODEL_FEATURES, UNUSED_COLUMNS,
 )
 from tarmac.functions.clock import departure_timestamp, hhmm_hour, residual_delay
+from tarmac.functions.hashing import row_fingerprint
 from tarmac.functions.parsing import lenient_int
 from tarmac.operators import cleaning
 from tarmac.operators.sampling import with_row_key
@@ -136,3 +137,31 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
                  F.col(f"s{i + 1}").alias("n_rows"))
         for i, name in enumerate(steps)
     ])))
+
+
+def redelivery_by_file(raw: DataFrame, file_col: str = "src_file",
+                       loaded_col: str = "loaded_at") -> DataFrame:
+    """Per landed file: its lines, distinct lines, and lines already delivered earlier.
+
+    A line is its 19 non-leakage text columns (compared exactly, as the
+    cleaning deduplicates them). ``n_seen_earlier`` counts the file's rows
+    whose line first landed in a file loaded before this one. Lines are
+    keyed by a 128-bit fingerprint; rows are first counted per (file, line)
+    with map-side combining, then joined to each line's first load time, so
+    a line repeated many times costs one row per file.
+    """
+    keyed = raw.select(
+        file_col, loaded_col,
+        row_fingerprint(KEPT_RAW_COLUMNS, 1).alias("_fp1"),
+        row_fingerprint(KEPT_RAW_COLUMNS, 2).alias("_fp2"),
+    )
+    per_file = keyed.groupBy(file_col, loaded_col, "_fp1", "_fp2").agg(
+        F.count(F.lit(1)).alias("_c"))
+    first = per_file.groupBy("_fp1", "_fp2").agg(F.min(loaded_col).alias("_first"))
+    joined = per_file.join(first, ["_fp1", "_fp2"])
+    return joined.groupBy(file_col).agg(
+        F.sum("_c").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct_lines"),
+        F.coalesce(F.sum(F.when(F.col("_first") < F.col(loaded_col), F.col("_c"))), F.lit(0))
+        .cast("long").alias("n_seen_earlier"),
+    )

@@ -267,6 +267,15 @@ DELAY_PROFILE_ALL_KEYS_SQL = f"WITH {ANALYSIS_WITH_HOURS_CTE}\n" + "\nUNION ALL
     f"FROM a WHERE ({expr}) IS NOT NULL GROUP BY {expr}"
     for name, expr in _PROFILE_KEYS)
 
+REDELIVERY_BY_FILE_SQL = f"""
+WITH per_file AS (SELECT src_file, loaded_at, {_LINES}, count(*) AS c FROM ontime_raw GROUP BY ALL),
+first AS (SELECT {_LINES}, min(loaded_at) AS first_loaded FROM per_file GROUP BY ALL)
+SELECT src_file, sum(c) AS n_rows, count(*) AS n_distinct_lines,
+       CAST(coalesce(sum(c) FILTER (WHERE first_loaded < loaded_at), 0) AS BIGINT) AS n_seen_earlier
+FROM per_file JOIN first ON """ + " AND ".join(
+    f"per_file.{_q(c)} IS NOT DISTINCT FROM first.{_q(c)}" for c in KEPT_RAW_COLUMNS) + """
+GROUP BY src_file"""
+
 BOX_STATISTICS_SQL = f"""WITH {EXPLORATION_CTE},
 t AS (SELECT "DayOfWeek" AS k, ArrDelay AS v FROM exploration
       WHERE "DayOfWeek" IS NOT NULL AND ArrDelay IS NOT NULL),

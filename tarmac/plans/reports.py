@@ -254,6 +254,16 @@ def delay_by_dest(spark: SparkSession, table_dir: str) -> DataFrame:
     return delay_by(spark, table_dir, "Dest")
 
 
+def delay_by_carrier_and_month(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each carrier's delay profile month by month, over the analysis table."""
+    return delay_by(spark, table_dir, "UniqueCarrier", "Month")
+
+
+def redelivery_by_file(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per landed file: rows, distinct lines and lines already delivered by an earlier file."""
+    return preparation.redelivery_by_file(_raw(spark, table_dir))
+
+
 def delay_by_carrier_and_weekday(spark: SparkSession, table_dir: str) -> DataFrame:
     return delay_by(spark, table_dir, "UniqueCarrier", "DayOfWeek")
 
