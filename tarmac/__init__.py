@@ -1,0 +1 @@
+"""Flight-delay data preparation, profiling and modelling on Spark."""

@@ -1,0 +1 @@
+"""Delay models on Spark MLlib."""

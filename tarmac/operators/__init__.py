@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, profiling, grouped statistics, sampling, features."""

@@ -1,0 +1 @@
+"""Composed jobs over flight tables, and the SQL statements the tests check them against."""
