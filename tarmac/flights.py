@@ -25,7 +25,7 @@ LEAKAGE_COLUMNS = [
     "LateAircraftDelay",
 ]
 
-# Text columns of landed files that the delay application reads as integers.
+# Text columns of landed files that cleaning reads as integers.
 INTEGER_COLUMNS = [
     "CRSDepTime", "CRSArrTime", "DepTime", "ArrDelay", "DepDelay", "Distance",
     "TaxiOut", "Cancelled", "Year", "DayOfWeek", "DayofMonth", "Month",

@@ -1,7 +1,7 @@
 """Reading numbers out of landed text.
 
 Landed files carry numbers as text with noise: padding, signs, decimals,
-exponents, full-width digits. The delay application reads such a field as
+exponents, full-width digits. Cleaning reads such a field as
 an integer only when, after removing leading and trailing ASCII spaces, it
 is an optional sign, one or more ASCII digits and optionally a '.' followed
 by digits; the integer part (with its sign) is the value. Everything else,

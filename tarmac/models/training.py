@@ -27,7 +27,7 @@ from tarmac.flights import CATEGORICAL_FEATURES, CATEGORICAL_NUMERIC_FEATURES, L
 from tarmac.operators.sampling import assign_folds, assign_split
 from tarmac.plans.preparation import ROW_KEY, drop_null_features, prepare_model_table
 
-# Grids of the delay application.
+# Tuning grids of the delay models.
 REG_PARAMS = [0.0, 0.5]
 ELASTIC_NET_PARAMS = [0.0, 0.5, 1.0]
 MAX_DEPTHS = [5, 10]

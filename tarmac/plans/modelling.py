@@ -1,6 +1,6 @@
-"""Model jobs of the delay application over a folder of tables.
+"""Model jobs of the delay models over a folder of tables.
 
-``run_training`` is the application's entry point: it checks a landed
+``run_training`` is the training entry point: it checks a landed
 file and an algorithm code, reads the file as text, cleans it, tunes the
 chosen model and saves it. The other jobs fit, reuse or describe the delay
 models over the ``ontime_raw`` table of a table folder.
