@@ -149,8 +149,17 @@ def departure_timestamps(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # --- steps over the analysis table ----------------------------------------------------
 
-def prepare_exploration_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return analysis_table(spark, table_dir)
+def prepare_exploration_table(spark: SparkSession, table_dir: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Build the analysis table, export it as a CSV folder and return it (typed).
+
+    The export replaces earlier output in ``out_dir`` (a new scratch folder
+    by default): integers as plain digits, timestamps as
+    ``yyyy-MM-dd HH:mm:ss``, null as an empty field.
+    """
+    table = analysis_table(spark, table_dir)
+    write_csv(table, out_dir or scratch_dir(spark, "analysis-table"))
+    return table
 
 
 def filter_overnight(spark: SparkSession, table_dir: str) -> DataFrame:
