@@ -10,7 +10,9 @@ whole chain has a single shuffle (the deduplication).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.flights import (
@@ -22,6 +24,7 @@ from tarmac.functions.hashing import row_fingerprint
 from tarmac.functions.parsing import lenient_int
 from tarmac.operators import cleaning
 from tarmac.operators.sampling import with_row_key
+from tarmac.sources.csv import read_landed_text
 
 ROW_KEY = "row_key"
 
@@ -165,3 +168,8 @@ def redelivery_by_file(raw: DataFrame, file_col: str = "src_file",
         F.coalesce(F.sum(F.when(F.col("_first") < F.col(loaded_col), F.col("_c"))), F.lit(0))
         .cast("long").alias("n_seen_earlier"),
     )
+
+
+def clean_landed_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read landed CSV files as text with their header and clean them (``clean_flights``)."""
+    return clean_flights(read_landed_text(spark, paths))
