@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.hashing import row_fingerprint, uniform_from_hash
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.9, seed: int = 42) -> DataFrame:
+def sample_rows(df: DataFrame, fraction: float = 0.9, seed: int = 42,
+                chunk_size: int = 100_000) -> DataFrame:
     """Keep each row independently with probability ``fraction``; no replacement.
 
     Identical rows are indistinguishable, so each one is told apart by its
@@ -24,12 +25,27 @@ def sample_rows(df: DataFrame, fraction: float = 0.9, seed: int = 42) -> DataFra
     combined map-side), copy ``i`` of a row is kept when the seeded hash of
     (content, i) falls below ``fraction``, and the kept copies are emitted
     again. The result depends only on the seed and the multiset of rows.
+
+    A row with more than ``chunk_size`` copies has its copy numbers cut into
+    chunks that are shuffled apart before emission, so a group of copies
+    holding a large share of the table is re-emitted by many tasks, not one.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     content = row_fingerprint(cols, seed)
-    kept = (counted
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    size = F.lit(chunk_size).cast("long")
+    few = (counted.where(F.col("_copies") <= size)
+           .withColumns({"_first": F.lit(1).cast("long"), "_last": F.col("_copies")}))
+    many = (counted.where(F.col("_copies") > size)
+            .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                       F.floor((F.col("_copies") - 1) / size))))
+            .repartition(F.xxhash64(content, F.col("_chunk")))
+            .withColumns({"_first": F.col("_chunk") * size + 1,
+                          "_last": F.least(F.col("_copies"), (F.col("_chunk") + 1) * size)})
+            .drop("_chunk"))
+    ranges = few.unionByName(many)
+    kept = (ranges
+            .withColumn("_copy", F.explode(F.sequence(F.col("_first"), F.col("_last"))))
             .where(uniform_from_hash(F.xxhash64(content, F.col("_copy"))) < F.lit(fraction)))
     return kept.select(*cols)
 

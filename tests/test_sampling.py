@@ -33,6 +33,15 @@ def test_sample_keeps_copies_independently(spark):
     assert abs(n - 3600) <= 3 * math.sqrt(0.09 * 4000) + 1
 
 
+def test_hot_copies_are_emitted_in_chunks_with_the_same_result(spark):
+    # One made-up row repeated 4000 times plus distinct rows: chunked and unchunked agree.
+    df = spark.range(4000).select(F.lit(1).alias("x")).unionByName(
+        spark.range(500).select((F.col("id") + 2).alias("x")))
+    whole = sorted(r.x for r in sample_rows(df, 0.9, 42).collect())
+    chunked = sorted(r.x for r in sample_rows(df, 0.9, 42, chunk_size=97).collect())
+    assert whole == chunked
+
+
 def test_sample_is_repeatable_and_without_replacement(spark):
     df = spark.range(3000).select((F.col("id") % 500).alias("x"))
     a = sorted(r.x for r in sample_rows(df.repartition(3), 0.9, 42).collect())
