@@ -75,14 +75,6 @@ def model_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     return preparation.drop_null_features(preparation.prepare_model_table(_raw(spark, table_dir)))
 
 
-def train_delay(spark: SparkSession, table_dir: str, code: int,
-                model_root: str | None = None) -> DataFrame:
-    """Tune algorithm ``code`` on the landed rows of a table folder."""
-    root = model_root or scratch_dir(spark, "models")
-    _, report = training.train_delay_model(spark, _raw(spark, table_dir), code, root)
-    return report
-
-
 def model_save_reload(spark: SparkSession, table_dir: str, model_root: str | None = None) -> DataFrame:
     """Tune the linear model, save it twice, reload it and compare predictions.
 

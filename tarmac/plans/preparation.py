@@ -19,7 +19,7 @@ from tarmac.flights import (
     CANCELLED, CLEAN_COLUMNS, EXPLORATION_DROP, INTEGER_COLUMNS, KEPT_RAW_COLUMNS, LABEL,
     LEAKAGE_COLUMNS, LOAD_COLUMNS, MODEL_FEATURES, UNUSED_COLUMNS,
 )
-from tarmac.functions.clock import departure_timestamp, hhmm_hour, residual_delay
+from tarmac.functions.clock import departure_timestamp, hhmm_hour
 from tarmac.functions.hashing import row_fingerprint
 from tarmac.functions.parsing import lenient_int
 from tarmac.operators import cleaning
@@ -110,11 +110,6 @@ def prepare_exploration_table(typed: DataFrame) -> DataFrame:
     return add_departure_timestamps(df)
 
 
-def with_residual_delay(df: DataFrame) -> DataFrame:
-    """Add ResDelay = ArrDelay - DepDelay."""
-    return df.withColumn("ResDelay", residual_delay())
-
-
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """Rows surviving each cleaning step, from one aggregation.
 
