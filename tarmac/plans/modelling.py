@@ -126,7 +126,7 @@ RUN_SCHEMA = T.StructType([
 
 
 def run_train_requests(spark: SparkSession, table_dir: str, model_root: str | None = None,
-                       parallelism: int = 2, concurrent_runs: int = 4) -> DataFrame:
+                       parallelism: int = 2, concurrent_runs: int = 8) -> DataFrame:
     """Run the training job of every accepted request, in request order.
 
     All requests are validated before any runs. The landed rows of every
