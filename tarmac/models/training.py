@@ -160,17 +160,27 @@ class TuningResult:
     n_rows: int
 
 
+# Iterative fits pay a fixed cost per task and pass; below this many rows per
+# partition, fewer and larger partitions are faster.
+ROWS_PER_PARTITION = 100_000
+
+
 def tune(spark: SparkSession, model_rows: DataFrame, spec: ModelSpec, model_dir: str | None,
          parallelism: int = 4) -> TuningResult:
     """Cross-validate ``spec`` on the training part, refit the best, score the test part.
 
-    ``model_rows`` must carry ``row_key``. The tuning result (best model
-    included) is saved to ``model_dir``, replacing what is there, when given.
+    ``model_rows`` must carry ``row_key``. The rows are persisted once for
+    all fits; when they are few for their partition count they are
+    coalesced (no shuffle) to about ``ROWS_PER_PARTITION`` rows per
+    partition. The tuning result (best model included) is saved to
+    ``model_dir``, replacing what is there, when given.
     """
     rows = model_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_rows = rows.count()
-        train, test = split_model_rows(rows)
+        wanted = max(1, -(-n_rows // ROWS_PER_PARTITION))
+        fit_rows = rows.coalesce(wanted) if rows.rdd.getNumPartitions() > wanted else rows
+        train, test = split_model_rows(fit_rows)
         evaluator = rmse_evaluator()
         cv = CrossValidator(estimator=spec.pipeline, estimatorParamMaps=spec.grid,
                             evaluator=evaluator, numFolds=NUM_FOLDS, foldCol="fold",
