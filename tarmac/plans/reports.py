@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.flights import (
     CANCELLED, FLIGHT_COLUMNS, INTEGER_COLUMNS, LABEL, LEAKAGE_COLUMNS, TYPED_TEXT_COLUMNS,
 )
-from tarmac.functions.clock import departure_timestamp, hhmm_hour, residual_delay
+from tarmac.functions.clock import hhmm_hour, residual_delay
 from tarmac.operators import cleaning, grouped, profiling
 from tarmac.plans import preparation
 from tarmac.sources.landing import validate_input_files as validate_files
