@@ -363,3 +363,22 @@ def null_profile_by_file(raw: DataFrame, file_col: str, cols: Sequence[str],
         )
         for i, c in enumerate(cols)
     ])))
+
+
+def text_variants(df: DataFrame, col: str) -> DataFrame:
+    """Spellings of a text column that differ only by case or surrounding spaces.
+
+    One row per spelling whose normalised value (trimmed, upper-cased) is
+    written more than one way: normalized, spelling, n_rows (rows with that
+    spelling) and n_spellings (ways the normalised value is written).
+    Spellings are counted in one grouped aggregate, combined map-side; the
+    window that counts spellings per normalised value sees one row per
+    spelling.
+    """
+    spelled = (df.where(F.col(col).isNotNull())
+               .groupBy(F.col(col).alias("spelling")).agg(F.count(F.lit(1)).alias("n_rows"))
+               .withColumn("normalized", F.upper(F.trim(F.col("spelling")))))
+    counted = spelled.withColumn(
+        "n_spellings", F.count(F.lit(1)).over(Window.partitionBy("normalized")))
+    return (counted.where(F.col("n_spellings") > 1)
+            .select("normalized", "spelling", "n_rows", "n_spellings"))

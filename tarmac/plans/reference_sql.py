@@ -276,6 +276,12 @@ FROM per_file JOIN first ON """ + " AND ".join(
     f"per_file.{_q(c)} IS NOT DISTINCT FROM first.{_q(c)}" for c in KEPT_RAW_COLUMNS) + """
 GROUP BY src_file"""
 
+CARRIER_CODE_VARIANTS_SQL = """
+WITH s AS (SELECT UniqueCarrier AS spelling, count(*) AS n_rows, upper(trim(UniqueCarrier)) AS normalized
+           FROM ontime_raw WHERE UniqueCarrier IS NOT NULL GROUP BY UniqueCarrier),
+c AS (SELECT *, count(*) OVER (PARTITION BY normalized) AS n_spellings FROM s)
+SELECT normalized, spelling, n_rows, n_spellings FROM c WHERE n_spellings > 1"""
+
 BOX_STATISTICS_SQL = f"""WITH {EXPLORATION_CTE},
 t AS (SELECT "DayOfWeek" AS k, ArrDelay AS v FROM exploration
       WHERE "DayOfWeek" IS NOT NULL AND ArrDelay IS NOT NULL),

@@ -268,6 +268,11 @@ def delay_by_carrier_and_month(spark: SparkSession, table_dir: str) -> DataFrame
     return delay_by(spark, table_dir, "UniqueCarrier", "Month")
 
 
+def carrier_code_variants(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Carrier codes of the landed lines written more than one way (case, spaces)."""
+    return profiling.text_variants(_raw(spark, table_dir), "UniqueCarrier")
+
+
 def redelivery_by_file(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per landed file: rows, distinct lines and lines already delivered by an earlier file."""
     return preparation.redelivery_by_file(_raw(spark, table_dir))

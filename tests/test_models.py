@@ -176,3 +176,13 @@ def test_run_train_requests_covers_accepted(spark, sf0001):
     for r in rows:
         assert r.model_folder == training.MODEL_FOLDERS[r.algorithm_code]
         assert r.best_cv_rmse > 0 and r.n_rows > 0
+
+
+def test_run_training_reads_bzip2_landed_files(spark, sf0001):
+    from tarmac.flights import FLIGHT_COLUMNS
+    path = scratch_dir(spark, "test-bz2-landed") + "/ontime.csv.bz2"
+    (read_table(spark, sf0001, "ontime_raw").select(*FLIGHT_COLUMNS).write.mode("overwrite")
+     .option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).option("compression", "bzip2").csv(path))
+    rows = modelling.run_training(spark, path, " 1", scratch_dir(spark, "test-bz2-models")).collect()
+    assert len(rows) == 6 and sum(r.is_best for r in rows) == 1
