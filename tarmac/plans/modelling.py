@@ -8,6 +8,7 @@ models over the ``ontime_raw`` table of a table folder.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,7 @@ class RefusedInput(ValueError):
 
 def check_algorithm(text: str | None) -> int:
     """The algorithm code typed by a requester, or ``RefusedInput``."""
-    import re
-    m = re.fullmatch(ALGORITHM_PATTERN.replace(r"\s", r"[ \t\n\r\f\v]"), text or "")
+    m = re.fullmatch(ALGORITHM_PATTERN, text or "", flags=re.ASCII)
     if m is None:
         raise RefusedInput(NOT_AN_INTEGER)
     code = int(m.group(1))
