@@ -134,3 +134,30 @@ def test_clean_flights_filters_reach_below_dedup(spark, sf001):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     # The cancelled/label filter sits under the deduplicating aggregate.
     assert optimized.index("Aggregate") < optimized.index("Filter")
+
+
+def test_redelivery_by_file(spark):
+    import datetime
+    t0, t1 = datetime.datetime(2031, 2, 1), datetime.datetime(2031, 3, 1)
+
+    def at(line, src, when):
+        return line[:-2] + (src, when)
+
+    lines = [at(raw_line(), "a.csv", t0), at(raw_line(), "a.csv", t0),
+             at(raw_line(FlightNum="7"), "a.csv", t0),
+             at(raw_line(TaxiIn="9"), "b.csv", t1), at(raw_line(FlightNum="8"), "b.csv", t1),
+             at(raw_line(DepTime="0730"), "b.csv", t1)]
+    df = raw_frame(spark, lines)
+    got = {r.src_file: (r.n_rows, r.n_distinct_lines, r.n_seen_earlier)
+           for r in preparation.redelivery_by_file(df).collect()}
+    # b.csv repeats the first line (differing only in a leakage column); '0730' is a new line.
+    assert got == {"a.csv": (3, 2, 0), "b.csv": (3, 3, 1)}
+
+
+def test_text_variants(spark):
+    # Made-up carrier codes with case and padding noise.
+    df = spark.createDataFrame([("AB1",), ("AB1",), ("ab1",), ("AB1 ",), ("CD2",), (None,)],
+                               "UniqueCarrier string")
+    got = sorted((r.normalized, r.spelling, r.n_rows, r.n_spellings)
+                 for r in profiling.text_variants(df, "UniqueCarrier").collect())
+    assert got == [("AB1", "AB1", 2, 3), ("AB1", "AB1 ", 1, 3), ("AB1", "ab1", 1, 3)]
