@@ -186,3 +186,9 @@ def test_run_training_reads_bzip2_landed_files(spark, sf0001):
      .option("ignoreTrailingWhiteSpace", False).option("compression", "bzip2").csv(path))
     rows = modelling.run_training(spark, path, " 1", scratch_dir(spark, "test-bz2-models")).collect()
     assert len(rows) == 6 and sum(r.is_best for r in rows) == 1
+
+
+def test_linear_fit_recovers_departure_delay_effect(spark, sf001):
+    rows = {r.term: r.coefficient for r in modelling.linear_fit_exact(spark, sf001).collect()}
+    assert rows["DepDelay"] == pytest.approx(1.0, abs=0.05)
+    assert 0.8 < rows["TaxiOut"] < 1.05

@@ -113,3 +113,20 @@ def test_table_shape_and_split(spark):
     assert (shape["n"].ordinal, shape["n"].data_type, shape["s"].n_cols) == (1, "int", 2)
     text, other = profiling.split_columns_by_type(df)
     assert (text.columns, other.columns) == (["s"], ["n"])
+
+
+def test_imputation_changes_only_nulls(spark, odd):
+    from tarmac.plans import reports
+    table = reports.analysis_table(spark, odd).select("UniqueCarrier", "TailNum", "Origin", "Dest")
+    keyed = table.withColumn("_id", F.monotonically_increasing_id()).persist()
+    filled = profiling.impute_most_frequent(keyed, ["UniqueCarrier", "TailNum", "Origin", "Dest"])
+    before = {r._id: r for r in keyed.collect()}
+    after = {r._id: r for r in filled.collect()}
+    assert before.keys() == after.keys()
+    for i, b in before.items():
+        for c in ("UniqueCarrier", "TailNum", "Origin", "Dest"):
+            if b[c] is not None:
+                assert after[i][c] == b[c]
+            else:
+                assert after[i][c] is not None
+    keyed.unpersist()
