@@ -192,3 +192,16 @@ def test_linear_fit_recovers_departure_delay_effect(spark, sf001):
     rows = {r.term: r.coefficient for r in modelling.linear_fit_exact(spark, sf001).collect()}
     assert rows["DepDelay"] == pytest.approx(1.0, abs=0.05)
     assert 0.8 < rows["TaxiOut"] < 1.05
+
+
+def test_index_report_matches_string_indexer(spark, sf001):
+    from tarmac.operators.features import string_indexer
+    from tarmac.plans import preparation
+    table = preparation.prepare_model_table(read_table(spark, sf001, "ontime_raw"))
+    cols = ["UniqueCarrier", "ProcDepTime", "ProcArrTime"]
+    fitted = string_indexer(cols, handle_invalid="keep").fit(table)
+    report = modelling.one_hot_encode(spark, sf001).collect()
+    for col, labels in zip(cols, fitted.labelsArray):
+        ours = sorted((r for r in report if r.column_name == col), key=lambda r: r.category_index)
+        assert [r.category for r in ours] == list(labels)
+        assert all(r.vector_size == len(labels) - 1 for r in ours)
