@@ -325,12 +325,10 @@ def validate_train_requests(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def csv_sink(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the analysis table as a CSV folder (written twice, replacing) and read it back.
+    """Export the analysis table as a CSV folder, replacing earlier output, and read it back.
 
     Returns the folder's rows as the analysis step reads them: all text.
     """
     folder = out_dir or scratch_dir(spark, "export")
-    table = analysis_table(spark, table_dir)
-    write_csv(table, folder)
-    write_csv(table, folder)
+    write_csv(analysis_table(spark, table_dir), folder)
     return read_csv_text(spark, folder)

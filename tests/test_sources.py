@@ -106,3 +106,11 @@ def test_check_landed_path(spark):
     assert check_landed_path(spark, f"{root}/none.csv") == (False, "No such file")
     spark.createDataFrame([("x",)], "a string").write.text(f"{root}/data.csv")
     assert check_landed_path(spark, f"{root}/data.csv") == (True, None)
+
+
+def test_csv_sink_job_replaces_earlier_output(spark, sf0001):
+    from tarmac.plans import reports
+    folder = scratch_dir(spark, "test-sink-job")
+    first = reports.csv_sink(spark, sf0001, folder).count()
+    second = reports.csv_sink(spark, sf0001, folder).count()
+    assert first == second == reports.analysis_table(spark, sf0001).count()
