@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.flights import (
@@ -145,8 +145,9 @@ def redelivery_by_file(raw: DataFrame, file_col: str = "src_file",
     cleaning deduplicates them). ``n_seen_earlier`` counts the file's rows
     whose line first landed in a file loaded before this one. Lines are
     keyed by a 128-bit fingerprint; rows are first counted per (file, line)
-    with map-side combining, then joined to each line's first load time, so
-    a line repeated many times costs one row per file.
+    with map-side combining, then a window over each line's files (at most
+    one row per file) finds its first load time, so a line repeated many
+    times costs one row per file.
     """
     keyed = raw.select(
         file_col, loaded_col,
@@ -155,9 +156,9 @@ def redelivery_by_file(raw: DataFrame, file_col: str = "src_file",
     )
     per_file = keyed.groupBy(file_col, loaded_col, "_fp1", "_fp2").agg(
         F.count(F.lit(1)).alias("_c"))
-    first = per_file.groupBy("_fp1", "_fp2").agg(F.min(loaded_col).alias("_first"))
-    joined = per_file.join(first, ["_fp1", "_fp2"])
-    return joined.groupBy(file_col).agg(
+    line = Window.partitionBy("_fp1", "_fp2")
+    dated = per_file.withColumn("_first", F.min(loaded_col).over(line))
+    return dated.groupBy(file_col).agg(
         F.sum("_c").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_lines"),
         F.coalesce(F.sum(F.when(F.col("_first") < F.col(loaded_col), F.col("_c"))), F.lit(0))
