@@ -28,7 +28,7 @@ from tarmac.plans.requests import validate_train_requests as validate_requests
 from tarmac.sources.csv import read_landed_text
 from tarmac.sources.landing import check_landed_path
 from tarmac.sources.tables import read_table
-from tarmac.sources.workspace import scratch_dir
+from tarmac.sources.workspace import remove_scratch, scratch_dir
 
 RAW = "ontime_raw"
 
@@ -136,7 +136,8 @@ def run_train_requests(spark: SparkSession, table_dir: str, model_root: str | No
     requests repeating a pair share its result, which is identical because
     splits, folds and seeds are fixed. Models are then saved in request
     order, each replacing its folder, so every folder ends with the model
-    of the last request for that algorithm.
+    of the last request for that algorithm. The staged rows are deleted
+    once every run has finished.
     """
     root = model_root or scratch_dir(spark, "models")
     requests = read_table(spark, table_dir, "train_requests")
@@ -163,8 +164,11 @@ def run_train_requests(spark: SparkSession, table_dir: str, model_root: str | No
         return pair, training.tune(spark, rows, training.spec_for(code), None, parallelism)
 
     out = []
-    with ThreadPoolExecutor(max_workers=max(1, concurrent_runs)) as pool:
-        done = dict(pool.map(tune_pair, pairs))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_runs)) as pool:
+            done = dict(pool.map(tune_pair, pairs))
+    finally:
+        remove_scratch(spark, staged)
     for r in accepted:
         code = int(r.algorithm_code)
         folder = f"{root}/{training.MODEL_FOLDERS[code]}"

@@ -29,3 +29,18 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder path under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/tarmac-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder made by ``scratch_dir`` in this run (and nothing else).
+
+    Only paths under the shared folder with this module's prefix are
+    accepted, so a caller's own paths are never removed.
+    """
+    root = shared_dir(spark)
+    name = path[len(root) + 1:] if path.startswith(root + "/") else ""
+    if not name.startswith("tarmac-") or "/" in name:
+        raise ValueError(f"{path} is not a scratch folder of this package")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
