@@ -160,6 +160,10 @@ class TuningResult:
     n_rows: int
 
 
+class TooFewRows(ValueError):
+    """The model rows cannot fill a training part with every fold and a test part."""
+
+
 # Iterative fits pay a fixed cost per task and pass; below this many rows per
 # partition, fewer and larger partitions are faster.
 ROWS_PER_PARTITION = 100_000
@@ -181,6 +185,9 @@ def tune(spark: SparkSession, model_rows: DataFrame, spec: ModelSpec, model_dir:
         wanted = max(1, -(-n_rows // ROWS_PER_PARTITION))
         fit_rows = rows.coalesce(wanted) if rows.rdd.getNumPartitions() > wanted else rows
         train, test = split_model_rows(fit_rows)
+        sizes = {r.fold: r["count"] for r in train.groupBy("fold").count().collect()}
+        if len(sizes) < NUM_FOLDS or test.isEmpty():
+            raise TooFewRows(f"{n_rows} model rows are too few to cross-validate")
         evaluator = rmse_evaluator()
         cv = CrossValidator(estimator=spec.pipeline, estimatorParamMaps=spec.grid,
                             evaluator=evaluator, numFolds=NUM_FOLDS, foldCol="fold",

@@ -137,7 +137,8 @@ def run_train_requests(spark: SparkSession, table_dir: str, model_root: str | No
     splits, folds and seeds are fixed. Models are then saved in request
     order, each replacing its folder, so every folder ends with the model
     of the last request for that algorithm. The staged rows are deleted
-    once every run has finished.
+    once every run has finished. A file with too few usable rows to
+    cross-validate gets its row count, a null error and no saved model.
     """
     root = model_root or scratch_dir(spark, "models")
     requests = read_table(spark, table_dir, "train_requests")
@@ -161,10 +162,15 @@ def run_train_requests(spark: SparkSession, table_dir: str, model_root: str | No
     def tune_pair(pair):
         data_file, code = pair
         rows = staged_rows.where(F.col("src_file") == data_file).drop("src_file")
-        return pair, training.tune(spark, rows, training.spec_for(code), None, parallelism)
+        try:
+            return pair, training.tune(spark, rows, training.spec_for(code), None, parallelism)
+        except training.TooFewRows:
+            return pair, None
 
     out = []
     try:
+        staged_counts = {r.src_file: int(r["count"])
+                         for r in staged_rows.groupBy("src_file").count().collect()}
         with ThreadPoolExecutor(max_workers=max(1, concurrent_runs)) as pool:
             done = dict(pool.map(tune_pair, pairs))
     finally:
@@ -173,6 +179,10 @@ def run_train_requests(spark: SparkSession, table_dir: str, model_root: str | No
         code = int(r.algorithm_code)
         folder = f"{root}/{training.MODEL_FOLDERS[code]}"
         result = done[(r.data_file, code)]
+        if result is None:
+            n = staged_counts.get(r.data_file, 0)
+            out.append((int(r.request_id), code, training.MODEL_FOLDERS[code], n, None))
+            continue
         result.cv_model.write().overwrite().save(folder)
         best = min(m for _, _, _, m, _, _ in result.report)
         out.append((int(r.request_id), code, training.MODEL_FOLDERS[code],

@@ -205,3 +205,9 @@ def test_index_report_matches_string_indexer(spark, sf001):
         ours = sorted((r for r in report if r.column_name == col), key=lambda r: r.category_index)
         assert [r.category for r in ours] == list(labels)
         assert all(r.vector_size == len(labels) - 1 for r in ours)
+
+
+def test_tune_refuses_too_few_rows(spark, sf0001):
+    rows = training.keyed_model_rows(read_table(spark, sf0001, "ontime_raw")).limit(2)
+    with pytest.raises(training.TooFewRows):
+        training.tune(spark, rows, training.spec_for(1), None)
