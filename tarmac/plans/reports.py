@@ -268,6 +268,11 @@ def delay_by_carrier_and_month(spark: SparkSession, table_dir: str) -> DataFrame
     return delay_by(spark, table_dir, "UniqueCarrier", "Month")
 
 
+def late_lines_by_file(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per landed file: the month it covers (from its lines) and its late lines."""
+    return preparation.late_lines_by_file(_raw(spark, table_dir))
+
+
 def carrier_code_variants(spark: SparkSession, table_dir: str) -> DataFrame:
     """Carrier codes of the landed lines written more than one way (case, spaces)."""
     return profiling.text_variants(_raw(spark, table_dir), "UniqueCarrier")

@@ -161,3 +161,13 @@ def test_text_variants(spark):
     got = sorted((r.normalized, r.spelling, r.n_rows, r.n_spellings)
                  for r in profiling.text_variants(df, "UniqueCarrier").collect())
     assert got == [("AB1", "AB1", 2, 3), ("AB1", "AB1 ", 1, 3), ("AB1", "ab1", 1, 3)]
+
+
+def test_late_lines_by_file(spark):
+    lines = ([raw_line(Month="3", FlightNum=str(i), src_file="m3.csv") for i in range(5)]
+             + [raw_line(Month="2", src_file="m3.csv"), raw_line(Month="NA", src_file="m3.csv"),
+                raw_line(Month="4", src_file="m3.csv"),
+                raw_line(Month="1", src_file="tie.csv"), raw_line(Month="2", src_file="tie.csv")])
+    got = {r.src_file: (r.covered_month, r.n_rows, r.n_late, r.n_unreadable_month)
+           for r in preparation.late_lines_by_file(raw_frame(spark, lines)).collect()}
+    assert got == {"m3.csv": (3, 8, 1, 1), "tie.csv": (1, 2, 0, 0)}

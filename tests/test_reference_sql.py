@@ -32,6 +32,7 @@ JOBS = [
     (reports.delay_by_carrier_and_month, sql.delay_by_sql("UniqueCarrier", "Month")),
     (reports.redelivery_by_file, sql.REDELIVERY_BY_FILE_SQL),
     (reports.carrier_code_variants, sql.CARRIER_CODE_VARIANTS_SQL),
+    (reports.late_lines_by_file, sql.LATE_LINES_BY_FILE_SQL),
     (reports.delay_profile_all_keys, sql.DELAY_PROFILE_ALL_KEYS_SQL),
     (reports.csv_sink, sql.EXPLORATION_AS_TEXT_SQL),
     (reports.drop_leakage_columns, sql.DROP_LEAKAGE_COLUMNS_SQL),
