@@ -1,10 +1,12 @@
 """Profiling operators: shapes, null and distinct profiles, correlations.
 
-Each profile is computed in one aggregate over the table (many aggregate
-expressions, one scan) and then turned from one wide row into one row per
-column with ``inline``. Every aggregate used here is algebraic or a fixed
-size sketch, so Spark combines it map-side and the final merge only sees one
-partial row per task.
+Column profiles are one aggregate over the table (many aggregate
+expressions, one scan) turned from one wide row into one row per column
+with ``inline``. Distinct counts pair each value with its column name and
+deduplicate the pairs in one shuffle. Correlations reduce the table to
+exact co-moment sums per null pattern in one pass. Every aggregate here is
+algebraic or a fixed-size sketch, so Spark combines it map-side and the
+final merge sees one partial row per task and group.
 """
 
 from __future__ import annotations
