@@ -8,7 +8,7 @@ from tarmac.plans import preparation
 
 
 def raw_line(**values):
-    """A landed text line: every flight column '0' unless given; load columns added."""
+    """A made-up landed text line: every flight column '0' unless given; load columns added."""
     row = {c: "0" for c in FLIGHT_COLUMNS}
     row.update({"UniqueCarrier": "AB1", "DepTime": "730", "CRSArrTime": "900",
                 "ArrDelay": "5", "DepDelay": "2", "TaxiOut": "10", "Cancelled": "0"})
