@@ -170,15 +170,17 @@ ROWS_PER_PARTITION = 100_000
 
 
 def tune(spark: SparkSession, model_rows: DataFrame, spec: ModelSpec, model_dir: str | None,
-         parallelism: int = 4) -> TuningResult:
+         parallelism: int | None = None) -> TuningResult:
     """Cross-validate ``spec`` on the training part, refit the best, score the test part.
 
     ``model_rows`` must carry ``row_key``. The rows are persisted once for
     all fits; when they are few for their partition count they are
     coalesced (no shuffle) to about ``ROWS_PER_PARTITION`` rows per
-    partition. The tuning result (best model included) is saved to
-    ``model_dir``, replacing what is there, when given.
+    partition. ``parallelism`` grid points are fitted at once (by default
+    all of them, at most eight). The tuning result (best model included) is
+    saved to ``model_dir``, replacing what is there, when given.
     """
+    parallelism = parallelism or min(len(spec.grid), 8)
     rows = model_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_rows = rows.count()
@@ -220,7 +222,7 @@ def report_frame(spark: SparkSession, spec: ModelSpec, result: TuningResult) ->
 
 
 def train_delay_model(spark: SparkSession, raw: DataFrame, code: int, model_root: str | None,
-                      parallelism: int = 4) -> tuple[TuningResult, DataFrame]:
+                      parallelism: int | None = None) -> tuple[TuningResult, DataFrame]:
     """Clean landed rows, tune algorithm ``code`` and save it under ``model_root``."""
     spec = spec_for(code)
     model_dir = f"{model_root.rstrip('/')}/{spec.folder}" if model_root else None

@@ -49,7 +49,7 @@ def check_algorithm(text: str | None) -> int:
 
 
 def run_training(spark: SparkSession, data_path: str, algorithm: str, model_root: str,
-                 parallelism: int = 4) -> DataFrame:
+                 parallelism: int | None = None) -> DataFrame:
     """Entry point: check the file and code, read the file as text, tune and save.
 
     Refuses a path that does not exist, does not end in csv or csv.bz2 (any
