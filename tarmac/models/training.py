@@ -63,6 +63,7 @@ TREE_REPORT_SCHEMA = T.StructType([
 
 
 def rmse_evaluator(label: str = LABEL) -> RegressionEvaluator:
+    """Root mean squared error of ``prediction`` against the label."""
     return RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse")
 
 
@@ -132,6 +133,7 @@ def categorical_linear_spec(label: str = LABEL) -> ModelSpec:
 
 
 def spec_for(code: int) -> ModelSpec:
+    """The model of an algorithm code: 1 linear, 2 tree, 3 forest."""
     return linear_spec() if code == 1 else tree_spec(code)
 
 

@@ -54,40 +54,49 @@ def analysis_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def typed_without_leakage(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The typed extract without the ten outcome columns."""
     return _typed(spark, table_dir).drop(*LEAKAGE_COLUMNS)
 
 
 # --- cleaning steps over the landed text -------------------------------------------
 
 def drop_leakage_columns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Landed lines without the ten outcome columns that would leak the label."""
     return cleaning.drop_leakage_columns(_raw(spark, table_dir))
 
 
 def drop_duplicate_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per distinct landed line over its 19 non-leakage text columns."""
     return cleaning.drop_duplicate_rows(preparation.raw_flight_lines(_raw(spark, table_dir)))
 
 
 def cast_integer_columns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Landed lines with the twelve numeric columns read as integers (unreadable text is null)."""
     return cleaning.cast_integer_columns(_raw(spark, table_dir), INTEGER_COLUMNS)
 
 
 def filter_not_cancelled(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Landed lines whose Cancelled reads as 0, unchanged."""
     return cleaning.filter_not_cancelled(_raw(spark, table_dir), CANCELLED)
 
 
 def clean_flights(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The six-column cleaned table built from the landed lines."""
     return preparation.clean_flights(_raw(spark, table_dir))
 
 
 def prepare_model_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The delay model's table: cleaned lines plus departure and arrival hours."""
     return preparation.prepare_model_table(_raw(spark, table_dir))
 
 
 def cleaning_funnel(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows left after each cleaning step, to watch how much a landed batch loses."""
     return preparation.cleaning_funnel(_raw(spark, table_dir))
 
 
 def null_profile_by_file(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Missing and unreadable values per landed file and column, to spot bad deliveries."""
     return profiling.null_profile_by_file(_raw(spark, table_dir), "src_file", FLIGHT_COLUMNS,
                                           INTEGER_COLUMNS)
 
@@ -95,54 +104,66 @@ def null_profile_by_file(spark: SparkSession, table_dir: str) -> DataFrame:
 # --- steps over the typed extract -----------------------------------------------------
 
 def filter_cancelled(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Cancelled flights of the typed extract, for null analysis."""
     return cleaning.filter_cancelled(_typed(spark, table_dir), CANCELLED)
 
 
 def fill_null_constant(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The typed extract with missing taxi-out times set to 0."""
     return (cleaning.fill_null_constant(_typed(spark, table_dir), {"TaxiOut": 0})
             .select("UniqueCarrier", "ArrDelay", "DepDelay", "TaxiOut", "Cancelled"))
 
 
 def drop_null_label(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Typed flights that have an arrival delay, the model's label."""
     return (cleaning.drop_null_label(_typed(spark, table_dir), LABEL)
             .select("UniqueCarrier", "ArrDelay", "DepDelay", "TaxiOut", "Cancelled", "Diverted"))
 
 
 def drop_unused_columns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The typed extract without the thirteen columns the model does not use."""
     return cleaning.drop_unused_columns(_typed(spark, table_dir))
 
 
 def drop_sparse_columns(spark: SparkSession, table_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Per column: null count and share, and whether it is sparse enough to drop."""
     return profiling.sparse_column_report(_typed(spark, table_dir), threshold)
 
 
 def find_sparse_rows(spark: SparkSession, table_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Typed flights whose fields are almost all null, with their null count."""
     return profiling.find_sparse_rows(typed_without_leakage(spark, table_dir), threshold)
 
 
 def table_shape(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Row count, column count and type of every column of the typed extract."""
     return profiling.table_shape(_typed(spark, table_dir))
 
 
 def null_profile(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Null counts and shares per column of the typed extract without outcome columns."""
     return profiling.null_profile(typed_without_leakage(spark, table_dir))
 
 
 def null_attribution(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per column, the share of its nulls that lie in cancelled flights."""
     df = typed_without_leakage(spark, table_dir)
     return profiling.null_attribution(df, F.col(CANCELLED) == 1)
 
 
 def subset_has_no_label(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whether any cancelled flight carries an arrival delay."""
     return profiling.subset_has_no_label(_typed(spark, table_dir), F.col(CANCELLED) == 1, LABEL)
 
 
 def lookup_sorted(spark: SparkSession, table_dir: str, flight_num: int = 1423) -> DataFrame:
+    """Every record of one flight number, in month order."""
     return cleaning.lookup_sorted(typed_without_leakage(spark, table_dir), "FlightNum", flight_num,
                                   "Month")
 
 
 def departure_timestamps(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Actual and scheduled departure timestamps of every typed flight."""
     df = _typed(spark, table_dir).select("Year", "Month", "DayofMonth", "DepTime", "CRSDepTime")
     return preparation.add_departure_timestamps(df)
 
@@ -163,20 +184,24 @@ def prepare_exploration_table(spark: SparkSession, table_dir: str,
 
 
 def filter_overnight(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Analysis-table flights scheduled to arrive after midnight."""
     return cleaning.filter_overnight(analysis_table(spark, table_dir))
 
 
 def split_columns_by_type(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Which columns of the analysis table are text and which are not."""
     return profiling.split_columns_report(analysis_table(spark, table_dir))
 
 
 def impute_most_frequent(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The analysis table's text columns with nulls filled by each column's mode."""
     df = analysis_table(spark, table_dir).select(*[c for c in TYPED_TEXT_COLUMNS
                                                    if c != "CancellationCode"])
     return profiling.impute_most_frequent(df)
 
 
 def hhmm_hour_features(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Departure and arrival hours derived from the hhmm clock times."""
     return analysis_table(spark, table_dir).select(
         "DepTime", "CRSDepTime", "CRSArrTime",
         hhmm_hour("DepTime").alias("ProcDepTime"),
@@ -187,27 +212,33 @@ def hhmm_hour_features(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def residual_delay_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Arrival delay, departure delay and the delay gained or lost after pushback."""
     return analysis_table(spark, table_dir).select("ArrDelay", "DepDelay",
                                                    residual_delay().alias("ResDelay"))
 
 
 def distinct_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Exact distinct values per column of the analysis table (null counts once)."""
     return profiling.distinct_counts(analysis_table(spark, table_dir))
 
 
 def distinct_counts_approx(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Approximate distinct values per column, for very wide or large tables."""
     return profiling.distinct_counts_approx(analysis_table(spark, table_dir))
 
 
 def correlation_matrix(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric analysis-table columns."""
     return profiling.correlation_matrix(analysis_table(spark, table_dir), ANALYSIS_NUMERIC)
 
 
 def target_correlations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Numeric columns ranked by their correlation with arrival delay."""
     return profiling.target_correlations(analysis_table(spark, table_dir), LABEL, ANALYSIS_NUMERIC)
 
 
 def correlation_compare(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each column's correlation with arrival delay before and after cleaning."""
     processed = profiling.target_correlations(analysis_table(spark, table_dir), LABEL,
                                               ANALYSIS_NUMERIC)
     full_df = typed_without_leakage(spark, table_dir)
@@ -236,30 +267,37 @@ def delay_by_carrier(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def delay_by_day_of_week(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Delay profile by day of week."""
     return delay_by(spark, table_dir, "DayOfWeek")
 
 
 def delay_by_month(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Delay profile by month."""
     return delay_by(spark, table_dir, "Month")
 
 
 def delay_by_day_of_month(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Delay profile by day of the month."""
     return delay_by(spark, table_dir, "DayofMonth")
 
 
 def delay_by_dep_hour(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Delay profile by scheduled departure hour."""
     return delay_by(spark, table_dir, "DepHour")
 
 
 def delay_by_arr_hour(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Delay profile by scheduled arrival hour."""
     return delay_by(spark, table_dir, "ArrHour")
 
 
 def delay_by_origin(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Delay profile by origin airport."""
     return delay_by(spark, table_dir, "Origin")
 
 
 def delay_by_dest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Delay profile by destination airport."""
     return delay_by(spark, table_dir, "Dest")
 
 
@@ -284,6 +322,7 @@ def redelivery_by_file(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def delay_by_carrier_and_weekday(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Delay profile by carrier and day of week."""
     return delay_by(spark, table_dir, "UniqueCarrier", "DayOfWeek")
 
 
@@ -299,21 +338,25 @@ def delay_profile_all_keys(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def box_statistics(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Exact box-plot numbers of arrival delay by day of week."""
     return grouped.box_statistics(analysis_table(spark, table_dir), "DayOfWeek", LABEL)
 
 
 def box_statistics_approx(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Approximate quartiles of arrival delay by day of week."""
     return grouped.approx_percentiles(analysis_table(spark, table_dir), ["DayOfWeek"], LABEL,
                                       [("q1", 0.25), ("median", 0.5), ("q3", 0.75)])
 
 
 def delay_percentiles_by_carrier_approx(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of arrival delay per carrier."""
     clean = preparation.clean_flights(_raw(spark, table_dir))
     return grouped.approx_percentiles(clean, ["UniqueCarrier"], LABEL,
                                       [("p50", 0.5), ("p90", 0.9), ("p99", 0.99)])
 
 
 def scatter_density(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Flights per 2-D bin for the five delay scatter pairs."""
     df = analysis_table(spark, table_dir).withColumn("ResDelay", residual_delay())
     return grouped.scatter_density(df, SCATTER_PAIRS, SCATTER_WIDTHS)
 
@@ -321,10 +364,12 @@ def scatter_density(spark: SparkSession, table_dir: str) -> DataFrame:
 # --- landed files ----------------------------------------------------------------------
 
 def validate_input_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whether the training job accepts each landed file, with its error message."""
     return validate_files(read_table(spark, table_dir, "input_files"))
 
 
 def validate_train_requests(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whether each training request would run, with the entry point's reason."""
     return validate_requests(read_table(spark, table_dir, "train_requests"),
                              read_table(spark, table_dir, "input_files"))
 
