@@ -306,6 +306,11 @@ def delay_by_carrier_and_month(spark: SparkSession, table_dir: str) -> DataFrame
     return delay_by(spark, table_dir, "UniqueCarrier", "Month")
 
 
+def delay_by_route(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Delay profile per route (origin and destination airport)."""
+    return delay_by(spark, table_dir, "Origin", "Dest")
+
+
 def late_lines_by_file(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per landed file: the month it covers (from its lines) and its late lines."""
     return preparation.late_lines_by_file(_raw(spark, table_dir))

@@ -30,6 +30,7 @@ JOBS = [
     (reports.delay_by_dest, sql.delay_by_sql("Dest")),
     (reports.delay_by_carrier_and_weekday, sql.delay_by_sql("UniqueCarrier", "DayOfWeek")),
     (reports.delay_by_carrier_and_month, sql.delay_by_sql("UniqueCarrier", "Month")),
+    (reports.delay_by_route, sql.delay_by_sql("Origin", "Dest")),
     (reports.redelivery_by_file, sql.REDELIVERY_BY_FILE_SQL),
     (reports.carrier_code_variants, sql.CARRIER_CODE_VARIANTS_SQL),
     (reports.late_lines_by_file, sql.LATE_LINES_BY_FILE_SQL),
