@@ -130,3 +130,28 @@ def test_imputation_changes_only_nulls(spark, odd):
             else:
                 assert after[i][c] is not None
     keyed.unpersist()
+
+
+def test_all_keys_profile_equals_single_profiles(spark, sf0001):
+    from tarmac.plans import reports
+    combined = {(r.key_name, r.key_value): r for r in
+                reports.delay_profile_all_keys(spark, sf0001).collect()}
+    singles = {
+        "DayOfWeek": reports.delay_by_day_of_week, "Month": reports.delay_by_month,
+        "DayofMonth": reports.delay_by_day_of_month, "DepHour": reports.delay_by_dep_hour,
+        "ArrHour": reports.delay_by_arr_hour, "Origin": reports.delay_by_origin,
+        "Dest": reports.delay_by_dest,
+    }
+    seen = 0
+    for key, job in singles.items():
+        for r in job(spark, sf0001).collect():
+            c = combined[(key, str(r[key]))]
+            assert (c.arr_count, c.res_count) == (r.arr_count, r.res_count)
+            assert c.arr_mean == pytest.approx(r.arr_mean) and c.res_mean == pytest.approx(r.res_mean)
+            seen += 1
+    pair = reports.delay_by_carrier_and_weekday(spark, sf0001).collect()
+    for r in pair:
+        c = combined[("UniqueCarrier|DayOfWeek", f"{r.UniqueCarrier}|{r.DayOfWeek}")]
+        assert c.arr_count == r.arr_count
+    carriers = [k for k in combined if k[0] == "UniqueCarrier"]
+    assert seen + len(pair) + len(carriers) == len(combined)
