@@ -8,11 +8,11 @@ from tarmac.sources.landing import (
     LANDED_SUFFIX_ERROR, EMPTY_FILE_ERROR, NO_SUCH_FILE, check_landed_path,
     landed_suffix_ok, validate_input_files,
 )
-from tarmac.sources.workspace import scratch_dir, shared_dir
+from tarmac.sources.workspace import remove_scratch, scratch_dir, shared_dir
 
 __all__ = [
     "read_table", "read_landed_text", "read_landed_stream", "read_typed_csv",
     "write_csv", "read_csv_text", "LANDED_SUFFIX_ERROR", "EMPTY_FILE_ERROR",
     "NO_SUCH_FILE", "check_landed_path", "landed_suffix_ok",
-    "validate_input_files", "scratch_dir", "shared_dir",
+    "validate_input_files", "remove_scratch", "scratch_dir", "shared_dir",
 ]
