@@ -8,24 +8,40 @@ uniquely named folder so a job never touches output it did not create.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; error if unset."""
+    """The folder that all executors share.
+
+    It is the one named by ``spark.checkpoint.dir``, else one set on the context
+    before, else a new one on the session's default file system. There, a local
+    session gets a temporary folder of this machine; a cluster whose default
+    file system is each machine's own gets an error.
+    """
     sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        path = sc.getCheckpointDir()
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder shared by all executors"
-        )
+        home = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration()).getHomeDirectory()
+        path = default_dir(sc.master, home.toUri().getScheme(), home.toString())
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def default_dir(master: str, scheme: str, home: str) -> str:
+    """A new scratch folder for a session without ``spark.checkpoint.dir``."""
+    if scheme != "file":
+        return f"{home.rstrip('/')}/tarmac-{uuid.uuid4().hex[:12]}"
+    if re.match(r"local(\[[^\]]*\])?$", master):
+        return tempfile.mkdtemp(prefix="tarmac-run-")
+    raise RuntimeError("spark.checkpoint.dir is not set, and the default file system is local to each machine; "
+                       "name a folder shared by all executors")
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder path under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/tarmac-{purpose}-{uuid.uuid4().hex[:12]}"
