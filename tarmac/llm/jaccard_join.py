@@ -43,6 +43,8 @@ SMALL_SET = 100
 #: Documents of one index entry that are compared in one block.
 BLOCK = 1024
 BITMAP_BITS = 2048
+#: Other index entries that a row carries, to see which pairs have met before.
+KNOWN_ENTRIES = 24
 
 
 def extra_prefix(n: int) -> int:
@@ -121,12 +123,15 @@ def _pairs_in_blocks(percent: int):
     """Pairs of different components under one index entry that the bitmaps do not rule out.
 
     Rows come sorted by block; a block's rows with side 0 are compared with each
-    other's and those with side 1, side 1 not among itself.
+    other's and those with side 1, side 1 not among itself. A pair that shares an
+    earlier entry has met there and is not returned again.
     """
 
     def compare(rows: pa.Table) -> list[tuple[int, int]]:
         ids, n, root, side = (rows.column(c).to_numpy() for c in ("doc_id", "n", "root", "side"))
         bits = np.frombuffer(b"".join(rows.column("bitmap").to_pylist()), np.uint64).reshape(len(ids), -1)
+        entry = rows.column("entry")[0].as_py()
+        earlier = [frozenset(e for e in known if e < entry) for known in rows.column("known").to_pylist()]
         found = []
         for i in np.flatnonzero(side == 0):
             other = np.flatnonzero((root != root[i]) & ((side == 1) | (ids > ids[i]))
@@ -135,7 +140,8 @@ def _pairs_in_blocks(percent: int):
                 apart = np.bitwise_count(bits[other] ^ bits[i]).sum(1, dtype=np.int64)
                 # Sets that link differ in at most (1 - t) / (1 + t) of their summed sizes.
                 fits = other[apart * (100 + percent) <= (100 - percent) * (n[other] + n[i])]
-                found += [(min(int(ids[i]), int(j)), max(int(ids[i]), int(j))) for j in ids[fits]]
+                found += [(min(int(ids[i]), int(ids[j])), max(int(ids[i]), int(ids[j]))) for j in fits.tolist()
+                          if earlier[i].isdisjoint(earlier[j])]
         return found
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +239,8 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     among = among.withColumn("i", F.least("mine", "other")).withColumn("j", F.greatest("mine", "other"))
     columns = ["entry", "i", "j", "doc_id", "root", "side"]
     blocks = inside.select(columns).union(to_inside.select(columns)).union(among.select(columns))
-    blocks = blocks.join(sets.select("doc_id", "n", "bitmap"), "doc_id")
+    known = apart.groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_set("entry")), 1, KNOWN_ENTRIES).alias("known"))
+    blocks = blocks.join(sets.select("doc_id", "n", "bitmap").join(known, "doc_id"), "doc_id")
     pairs = (blocks.repartition("entry", "i", "j").sortWithinPartitions("entry", "i", "j")
              .mapInArrow(_pairs_in_blocks(percent), "a long, b long").distinct())
     links = links.union(_linked(pairs, sets, percent))
