@@ -64,12 +64,6 @@ MODEL_TABLE_COLUMNS = CLEAN_COLUMNS + ["ProcDepTime", "ProcArrTime"]
 # The analysis table keeps these columns of the typed extract, then adds timestamps.
 EXPLORATION_DROP = LEAKAGE_COLUMNS + ["CancellationCode"]
 
-# Keys of the delay profiles of the analysis notebook.
-PROFILE_KEYS = [
-    "DayOfWeek", "Month", "UniqueCarrier", "DayofMonth", "DepHour", "ArrHour",
-    "Origin", "Dest",
-]
-
 
 def raw_text_schema(with_load_columns: bool = False) -> T.StructType:
     """All-text schema of a landed file; optionally with src_file and loaded_at."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, NumericType, StringType
 
 # Leading/trailing ASCII spaces, sign and digits (group 1), optional fraction.
-INTEGER_TEXT_PATTERN = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *$"
+INTEGER_TEXT_PATTERN = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *\z"
 
 
 def lenient_int(col: Column | str) -> Column:

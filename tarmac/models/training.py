@@ -10,13 +10,14 @@ with a fold column; the model table is persisted once for all the fits.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -76,10 +77,23 @@ class ModelSpec:
     grid: list
     report_schema: T.StructType
     param_names: tuple
+    # Grid points with equal keys are one model; by default each is its own.
+    fit_key: Callable[[tuple], tuple] = tuple
 
     def grid_values(self) -> list[tuple]:
         return [tuple(pm[p] for p in self.param_names) for pm in self.grid]
 
+    def distinct_fits(self) -> tuple[list, list[int]]:
+        """The grid points to fit, and for every grid point which of them it equals."""
+        keys = [self.fit_key(values) for values in self.grid_values()]
+        fitted = list(dict.fromkeys(keys))
+        return [self.grid[keys.index(key)] for key in fitted], [fitted.index(key) for key in keys]
+
+
+def elastic_net_key(values: tuple) -> tuple:
+    """Without a penalty, its L1 share makes no difference."""
+    return values if values[0] else values[:1]
+
 
 def linear_spec(features: Sequence[str] = MODEL_FEATURES, label: str = LABEL) -> ModelSpec:
     """Elastic-net least squares; grid regParam x elasticNetParam (regParam slowest)."""
@@ -88,7 +102,7 @@ def linear_spec(features: Sequence[str] = MODEL_FEATURES, label: str = LABEL) ->
             .addGrid(reg.elasticNetParam, ELASTIC_NET_PARAMS).build())
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), reg])
     return ModelSpec(1, MODEL_FOLDERS[1], pipe, grid, LINEAR_REPORT_SCHEMA,
-                     (reg.regParam, reg.elasticNetParam))
+                     (reg.regParam, reg.elasticNetParam), elastic_net_key)
 
 
 def tree_spec(code: int, features: Sequence[str] = MODEL_FEATURES, label: str = LABEL,
@@ -111,25 +125,45 @@ def tree_spec(code: int, features: Sequence[str] = MODEL_FEATURES, label: str =
                      (reg.maxDepth, reg.maxBins))
 
 
+class KnownLastDropper(Estimator, HasInputCol, HasOutputCol):
+    """Drops the last known category from a one-hot vector whose last position means unseen.
+
+    The known categories would otherwise add up to the intercept. How many there
+    are is read from the vector column's attributes at each fit.
+    """
+
+    def __init__(self, input_col: str, output_col: str):
+        super().__init__()
+        self._set(inputCol=input_col, outputCol=output_col)
+
+    def _fit(self, dataset: DataFrame) -> VectorSlicer:
+        size = dataset.schema[self.getInputCol()].metadata["ml_attr"]["num_attrs"]
+        return VectorSlicer(inputCol=self.getInputCol(), outputCol=self.getOutputCol(),
+                            indices=[i for i in range(size) if i != size - 2])
+
+
 def categorical_linear_spec(label: str = LABEL) -> ModelSpec:
     """The linear model with one-hot carrier, departure hour and arrival hour.
 
-    Categories are indexed on the data each fit sees; a category unseen in a
-    fit gets its own extra position (``handleInvalid='keep'``), never an error.
+    Categories are indexed on the data each fit sees. Of k known categories the
+    first k - 1 have a position each and the last is all zero; a category unseen
+    in a fit has a position of its own, never an error.
     """
     idx = [f"{c}_idx" for c in CATEGORICAL_FEATURES]
+    hot = [f"{c}_hot" for c in CATEGORICAL_FEATURES]
     vec = [f"{c}_vec" for c in CATEGORICAL_FEATURES]
     reg = LinearRegression(featuresCol="features", labelCol=label)
     grid = (ParamGridBuilder().addGrid(reg.regParam, REG_PARAMS)
             .addGrid(reg.elasticNetParam, ELASTIC_NET_PARAMS).build())
     pipe = Pipeline(stages=[
         StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=idx, handleInvalid="keep"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep", dropLast=True),
+        OneHotEncoder(inputCols=idx, outputCols=hot, dropLast=False),
+        *(KnownLastDropper(a, b) for a, b in zip(hot, vec)),
         VectorAssembler(inputCols=CATEGORICAL_NUMERIC_FEATURES + vec, outputCol="features"),
         reg,
     ])
     return ModelSpec(1, MODEL_FOLDERS[1], pipe, grid, LINEAR_REPORT_SCHEMA,
-                     (reg.regParam, reg.elasticNetParam))
+                     (reg.regParam, reg.elasticNetParam), elastic_net_key)
 
 
 def spec_for(code: int) -> ModelSpec:
@@ -158,17 +192,16 @@ class TuningResult:
     cv_model: CrossValidatorModel
     report: list[tuple]
     best_index: int
-    test_rmse: float
+    test_rmse: float | None
     n_rows: int
 
 
 class TooFewRows(ValueError):
-    """The model rows cannot fill a training part with every fold and a test part."""
-
+    """The model rows cannot fill every cross-validation fold of the training part."""
 
-# Iterative fits pay a fixed cost per task and pass; below this many rows per
-# partition, fewer and larger partitions are faster.
-ROWS_PER_PARTITION = 100_000
+    def __init__(self, n_rows: int):
+        super().__init__(f"{n_rows} model rows are too few to cross-validate")
+        self.n_rows = n_rows
 
 
 def tune(spark: SparkSession, model_rows: DataFrame, spec: ModelSpec, model_dir: str | None,
@@ -176,38 +209,37 @@ def tune(spark: SparkSession, model_rows: DataFrame, spec: ModelSpec, model_dir:
     """Cross-validate ``spec`` on the training part, refit the best, score the test part.
 
     ``model_rows`` must carry ``row_key``. The rows are persisted once for
-    all fits; when they are few for their partition count they are
-    coalesced (no shuffle) to about ``ROWS_PER_PARTITION`` rows per
-    partition. ``parallelism`` grid points are fitted at once (by default
-    all of them, at most eight). The tuning result (best model included) is
-    saved to ``model_dir``, replacing what is there, when given.
+    all fits, and grid points that are one model are fitted once.
+    ``parallelism`` grid points are fitted at once (by default all of them,
+    at most eight). The tuning result (best model included) is saved to
+    ``model_dir``, replacing what is there, when given. The test error is
+    null if no row falls into the test part; ``TooFewRows`` is raised if a
+    fold stays empty.
     """
-    parallelism = parallelism or min(len(spec.grid), 8)
+    fits, which = spec.distinct_fits()
+    parallelism = parallelism or min(len(fits), 8)
     rows = model_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_rows = rows.count()
-        wanted = max(1, -(-n_rows // ROWS_PER_PARTITION))
-        fit_rows = rows.coalesce(wanted) if rows.rdd.getNumPartitions() > wanted else rows
-        train, test = split_model_rows(fit_rows)
-        sizes = {r.fold: r["count"] for r in train.groupBy("fold").count().collect()}
-        if len(sizes) < NUM_FOLDS or test.isEmpty():
-            raise TooFewRows(f"{n_rows} model rows are too few to cross-validate")
+        train, test = split_model_rows(rows)
+        if train.select("fold").distinct().count() < NUM_FOLDS:
+            raise TooFewRows(n_rows)
         evaluator = rmse_evaluator()
-        cv = CrossValidator(estimator=spec.pipeline, estimatorParamMaps=spec.grid,
+        cv = CrossValidator(estimator=spec.pipeline, estimatorParamMaps=fits,
                             evaluator=evaluator, numFolds=NUM_FOLDS, foldCol="fold",
                             parallelism=parallelism, seed=MODEL_SEED)
         cv_model = cv.fit(train)
         if model_dir:
             cv_model.write().overwrite().save(model_dir)
-        metrics = list(cv_model.avgMetrics)
+        metrics = [cv_model.avgMetrics[i] for i in which]
         best = min(range(len(metrics)), key=lambda i: (metrics[i], i))
-        test_rmse = evaluator.evaluate(cv_model.bestModel.transform(test))
+        test_rmse = None if test.isEmpty() else float(evaluator.evaluate(cv_model.bestModel.transform(test)))
     finally:
         rows.unpersist()
     report = []
     for i, values in enumerate(spec.grid_values()):
-        report.append((i, *values, float(metrics[i]), i == best, float(test_rmse) if i == best else None))
-    return TuningResult(cv_model, report, best, float(test_rmse), n_rows)
+        report.append((i, *values, float(metrics[i]), i == best, test_rmse if i == best else None))
+    return TuningResult(cv_model, report, best, test_rmse, n_rows)
 
 
 def report_frame(spark: SparkSession, spec: ModelSpec, result: TuningResult) -> DataFrame:

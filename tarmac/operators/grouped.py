@@ -98,20 +98,22 @@ def box_statistics(df: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def approx_percentiles(df: DataFrame, keys: Sequence[str], value: str,
-                       named: Sequence[tuple[str, float]], accuracy: int = 10000) -> DataFrame:
-    """Per group: exact n and approximate percentiles that are values of the group.
+                       named: Sequence[tuple[str, float]]) -> DataFrame:
+    """Per group: exact n and, for each p, the value whose rank is nearest to (n - 1) p.
 
-    ``percentile_approx`` keeps a bounded quantile summary per group and
-    merges summaries map-side; its rank error is at most n / accuracy.
+    (key, value) pairs are counted first, so a group is reduced to its
+    distinct values before they are ranked.
     """
-    v = F.col(value)
-    keyed = df.where(v.isNotNull())
+    keyed = df.where(F.col(value).isNotNull())
     for k in keys:
         keyed = keyed.where(F.col(k).isNotNull())
-    probs = [p for _, p in named]
-    agg = keyed.groupBy(*keys).agg(F.count(v).alias("n"),
-                                    F.percentile_approx(v, probs, accuracy).alias("_p"))
-    return agg.select(*keys, "n", *[F.col("_p")[i].alias(name) for i, (name, _) in enumerate(named)])
+    group = Window.partitionBy(*keys)
+    counts = keyed.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = counts.withColumns({
+        "_up_to": F.sum("_c").over(group.orderBy(value)), "_n": F.sum("_c").over(group)})
+    nearest = [F.min(F.when(F.col("_up_to") > F.round((F.col("_n") - 1) * F.lit(p)), F.col(value))).alias(name)
+               for name, p in named]
+    return ranked.groupBy(*keys).agg(F.first("_n").alias("n"), *nearest)
 
 
 def scatter_density(df: DataFrame, pairs: Sequence[tuple[str, str]],
@@ -130,3 +132,35 @@ def scatter_density(df: DataFrame, pairs: Sequence[tuple[str, str]],
         for x, y in pairs
     ]))).where(F.col("x_bin").isNotNull() & F.col("y_bin").isNotNull())
     return expanded.groupBy("x_name", "y_name", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("n"))
+
+
+def cause_profile(df: DataFrame, key: str, causes: dict[str, str]) -> DataFrame:
+    """Per group: flights, how many were cancelled, diverted or delayed, and minutes and shares by cause.
+
+    ``causes`` maps cause columns to result names. A flight with a value for
+    any cause, 0 included, counts as delayed. Shares are null where there are
+    no delay minutes at all.
+    """
+    minutes = {name: F.coalesce(F.sum(column), F.lit(0)).cast("long").alias(f"{name}_minutes") for column, name in causes.items()}
+    sums = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_flights"), F.count_if(F.col("Cancelled") == 1).alias("n_cancelled"),
+        F.count_if(F.col("Diverted") == 1).alias("n_diverted"),
+        F.count(F.coalesce(*causes)).alias("n_delayed"), *minutes.values())
+    total = F.nullif(sum((F.col(f"{name}_minutes") for name in minutes), F.lit(0)), F.lit(0))
+    return sums.withColumns({f"{name}_share": F.col(f"{name}_minutes") / total for name in minutes})
+
+
+def with_previous(df: DataFrame, key: str, at: str, value: str, no_key: Sequence[str] = ()) -> DataFrame:
+    """Add Prev<at> and Prev<value>: those of the latest earlier row of the same key.
+
+    Of rows at one time, the one with the largest value counts. Both are null
+    for the first row of a key, and for rows without a time or a key; no_key
+    lists texts that stand for no key. Those rows do not meet in a group.
+    """
+    known = F.col(key).isNotNull() & ~F.coalesce(F.col(key).isin(*no_key), F.lit(False)) & F.col(at).isNotNull()
+    earlier = (Window.partitionBy(key).orderBy(F.unix_micros(F.col(at).cast("timestamp")))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    latest = F.max(F.struct(at, value)).over(earlier)
+    found = df.where(known).withColumn("_latest", latest)
+    rest = df.where(~known).withColumn("_latest", F.lit(None).cast(found.schema["_latest"].dataType))
+    return found.union(rest).withColumns({f"Prev{at}": F.col("_latest")[at], f"Prev{value}": F.col("_latest")[value]}).drop("_latest")

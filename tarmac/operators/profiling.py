@@ -128,8 +128,15 @@ def distinct_counts(df: DataFrame) -> DataFrame:
         for c in cols
     ])))
     distinct = pairs.distinct()
-    return distinct.groupBy("column_name").agg(
-        (F.count("value") + F.max(F.col("value").isNull().cast("long"))).alias("n_distinct"))
+    return _every_column(df, distinct.groupBy("column_name").agg(
+        (F.count("value") + F.max(F.col("value").isNull().cast("long"))).alias("n_distinct")))
+
+
+def _every_column(df: DataFrame, counts: DataFrame) -> DataFrame:
+    """The counts with a 0 for columns that have none, as all have in an empty table."""
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return (names.join(counts, "column_name", "left")
+            .select("column_name", F.coalesce("n_distinct", F.lit(0).cast("long")).alias("n_distinct")))
 
 
 def distinct_counts_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -143,9 +150,9 @@ def distinct_counts_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in df.columns
     ])))
-    return pairs.groupBy("column_name").agg(
+    return _every_column(df, pairs.groupBy("column_name").agg(
         (F.approx_count_distinct("value", rsd)
-         + F.max(F.col("value").isNull().cast("long"))).alias("n_distinct"))
+         + F.max(F.col("value").isNull().cast("long"))).alias("n_distinct")))
 
 
 def null_attribution(df: DataFrame, predicate: Column) -> DataFrame:
@@ -177,15 +184,13 @@ def pair_moment_sums(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     One row per null pattern (``mask``, bit i set when ``cols[i]`` is null)
     with the row count ``n``, the sum ``s{i}`` of each column and the sum
     ``p{i}_{j}`` (i <= j) of each product. Integer columns are summed as
-    64-bit integers within each task (one task's values cannot overflow
-    them) and the per-task sums are merged as decimals, so the totals are
-    exact at any scale. Floating-point columns are summed as doubles. Both
+    decimals, so the totals are exact; floating-point columns as doubles. Both
     levels are plain sums: one row per record, combined map-side, and the
     result has at most 2^len(cols) rows (in practice a handful).
     """
     integral = {f.name for f in df.schema.fields if isinstance(f.dataType, IntegralType)}
     exact = all(c in integral for c in cols)
-    kind = "long" if exact else "double"
+    kind = "decimal(19,0)" if exact else "double"
     mask = sum((F.col(c).isNull().cast("long") * F.lit(1 << i) for i, c in enumerate(cols)),
                F.lit(0))
     names = ["n"] + [f"s{i}" for i in range(len(cols))] + [
@@ -384,3 +389,13 @@ def text_variants(df: DataFrame, col: str) -> DataFrame:
         "n_spellings", F.count(F.lit(1)).over(Window.partitionBy("normalized")))
     return (counted.where(F.col("n_spellings") > 1)
             .select("normalized", "spelling", "n_rows", "n_spellings"))
+
+
+def unreadable_rows(raw: DataFrame, integer_cols: Sequence[str], marker: str = "NA") -> DataFrame:
+    """Rows with a value that is neither missing nor readable as an integer.
+
+    All columns stay as they are; unreadable_columns names the faulty ones, in
+    table order, separated by commas.
+    """
+    names = [F.when(~is_missing_text(c, marker) & lenient_int(c).isNull(), c) for c in raw.columns if c in set(integer_cols)]
+    return raw.withColumn("unreadable_columns", F.concat_ws(",", *names)).where("unreadable_columns <> ''")

@@ -116,8 +116,26 @@ def score_test_flights(spark: SparkSession, table_dir: str, model_root: str | No
         F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(LABEL), 2))).alias("rmse"))
 
 
+def model_feature_importance(spark: SparkSession, table_dir: str, model_root: str | None = None) -> DataFrame:
+    """Each feature's share of the variance that the saved tree and forest explain.
+
+    One row per model and feature. Tunes and saves both models first when no
+    ``model_root`` that holds them is given.
+    """
+    if model_root is None:
+        model_root = scratch_dir(spark, "models")
+        for code in (2, 3):
+            training.train_delay_model(spark, _raw(spark, table_dir), code, model_root)
+    out = []
+    for code in (2, 3):
+        folder = training.MODEL_FOLDERS[code]
+        model = training.load_best_model(f"{model_root}/{folder}").stages[-1]
+        out += [(folder, name, float(share)) for name, share in zip(MODEL_FEATURES, model.featureImportances.toArray())]
+    return spark.createDataFrame(out, "model string, feature string, importance double")
+
+
 RUN_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()),
+    T.StructField("data_file", T.StringType()),
     T.StructField("algorithm_code", T.IntegerType()),
     T.StructField("model_folder", T.StringType()),
     T.StructField("n_rows", T.LongType()),
@@ -134,9 +152,9 @@ def run_train_requests(spark: SparkSession, table_dir: str, model_root: str | No
     and written once as a table partitioned by file. Each distinct (file, algorithm) pair is tuned once,
     ``concurrent_runs`` at a time (Spark runs their jobs side by side);
     requests repeating a pair share its result, which is identical because
-    splits, folds and seeds are fixed. Models are then saved in request
-    order, each replacing its folder, so every folder ends with the model
-    of the last request for that algorithm. The staged rows are deleted
+    splits, folds and seeds are fixed. Each model is then saved once, in the
+    order of its last request, so every folder ends with the model of the
+    last request for that algorithm. The staged rows are deleted
     once every run has finished. A file with too few usable rows to
     cross-validate gets its row count, a null error and no saved model.
     """
@@ -146,8 +164,8 @@ def run_train_requests(spark: SparkSession, table_dir: str, model_root: str | No
     checked = validate_requests(requests, files)
     accepted_df = (checked.where("accepted")
                    .join(requests.select("request_id", "data_file", "requested_at"), "request_id"))
-    accepted = (accepted_df.orderBy("requested_at", "request_id")
-                .select("request_id", "data_file", "algorithm_code").collect())
+    runs = (accepted_df.groupBy("data_file", "algorithm_code")
+            .agg(F.max(F.struct("requested_at", "request_id")).alias("last")).orderBy("last").collect())
     wanted = accepted_df.select(F.col("data_file").alias("src_file")).distinct()
     raw = _raw(spark, table_dir).join(wanted, "src_file", "left_semi")
     # Clean every requested file in one job and write the rows once, partitioned
@@ -157,37 +175,29 @@ def run_train_requests(spark: SparkSession, table_dir: str, model_root: str | No
     keyed = training.keyed_model_rows(raw, group_cols=("src_file",))
     keyed.hint("rebalance", "src_file").write.partitionBy("src_file").parquet(staged)
     staged_rows = spark.read.schema(keyed.schema).parquet(staged)
-    pairs = list(dict.fromkeys((r.data_file, int(r.algorithm_code)) for r in accepted))
 
-    def tune_pair(pair):
-        data_file, code = pair
-        rows = staged_rows.where(F.col("src_file") == data_file).drop("src_file")
+    def tune_run(run):
+        rows = staged_rows.where(F.col("src_file") == run.data_file).drop("src_file")
         try:
-            return pair, training.tune(spark, rows, training.spec_for(code), None, parallelism)
-        except training.TooFewRows:
-            return pair, None
+            return training.tune(spark, rows, training.spec_for(run.algorithm_code), None, parallelism)
+        except training.TooFewRows as refused:
+            return refused
 
     out = []
     try:
-        staged_counts = {r.src_file: int(r["count"])
-                         for r in staged_rows.groupBy("src_file").count().collect()}
         with ThreadPoolExecutor(max_workers=max(1, concurrent_runs)) as pool:
-            done = dict(pool.map(tune_pair, pairs))
+            for run, result in zip(runs, pool.map(tune_run, runs)):
+                folder, best = training.MODEL_FOLDERS[run.algorithm_code], None
+                if isinstance(result, training.TuningResult):
+                    result.cv_model.write().overwrite().save(f"{root}/{folder}")
+                    best = result.report[result.best_index][3]
+                out.append((run.data_file, run.algorithm_code, folder, result.n_rows, best))
     finally:
         remove_scratch(spark, staged)
-    for r in accepted:
-        code = int(r.algorithm_code)
-        folder = f"{root}/{training.MODEL_FOLDERS[code]}"
-        result = done[(r.data_file, code)]
-        if result is None:
-            n = staged_counts.get(r.data_file, 0)
-            out.append((int(r.request_id), code, training.MODEL_FOLDERS[code], n, None))
-            continue
-        result.cv_model.write().overwrite().save(folder)
-        best = min(m for _, _, _, m, _, _ in result.report)
-        out.append((int(r.request_id), code, training.MODEL_FOLDERS[code],
-                    int(result.n_rows), float(best)))
-    return spark.createDataFrame(out, RUN_SCHEMA)
+    done = spark.createDataFrame(out, RUN_SCHEMA)
+    return (accepted_df.select("request_id", "data_file", "algorithm_code")
+            .join(done, ["data_file", "algorithm_code"])
+            .select("request_id", "algorithm_code", "model_folder", "n_rows", "best_cv_rmse"))
 
 
 TERMS = ["intercept"] + MODEL_FEATURES
@@ -207,9 +217,9 @@ def linear_fit_exact(spark: SparkSession, table_dir: str) -> DataFrame:
     try:
         model = LinearRegression(featuresCol="features", labelCol=LABEL, regParam=0.0,
                                  solver="normal").fit(data)
-        summary = model.summary
         coefs = [float(model.intercept)] + [float(c) for c in model.coefficients]
-        n, rmse = int(summary.numInstances), float(summary.rootMeanSquaredError)
+        n, rmse = model.transform(data).agg(
+            F.count(F.lit(1)), F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(LABEL), 2)))).first()
     finally:
         data.unpersist()
     schema = "term string, coefficient double, n_rows bigint, rmse double"
@@ -221,17 +231,21 @@ def elastic_net_grid_fit(spark: SparkSession, table_dir: str) -> DataFrame:
 
     MLlib's normal-equation solver aggregates the Gram matrix in one pass
     per fit and, for an L1 term, solves on it with OWL-QN to a tight
-    tolerance; the input is persisted for the six fits.
+    tolerance; the input is persisted for the fits. Without a penalty the
+    three settings of its L1 share are one model, fitted once.
     """
     data = _linear_rows(spark, table_dir).select("features", LABEL).persist()
-    out = []
+    out, fitted = [], {}
     try:
         i = 0
         for reg in training.REG_PARAMS:
             for en in training.ELASTIC_NET_PARAMS:
-                model = LinearRegression(featuresCol="features", labelCol=LABEL, regParam=reg,
-                                         elasticNetParam=en, solver="normal", maxIter=1000,
-                                         tol=1e-12).fit(data)
+                key = training.elastic_net_key((reg, en))
+                if key not in fitted:
+                    fitted[key] = LinearRegression(
+                        featuresCol="features", labelCol=LABEL, regParam=reg, elasticNetParam=en,
+                        solver="normal", maxIter=1000, tol=1e-12).fit(data)
+                model = fitted[key]
                 coefs = [float(model.intercept)] + [float(c) for c in model.coefficients]
                 out += [(i, float(reg), float(en), t, c) for t, c in zip(TERMS, coefs)]
                 i += 1

@@ -174,13 +174,13 @@ def clean_landed_files(spark: SparkSession, paths: str | Sequence[str]) -> DataF
 def late_lines_by_file(raw: DataFrame, file_col: str = "src_file") -> DataFrame:
     """Per landed file: the month it covers and how many of its lines are late.
 
-    A file's covered month is the most frequent readable Month among its
-    lines (ties to the earlier month), since nearly all lines of a monthly
-    drop belong to its month; a late line is one whose Month reads earlier.
-    Lines are counted per (file, month) with map-side combining, so the
-    window that picks each file's month sees at most 13 rows per file.
+    A file's covered month is the most frequent readable Year and Month among
+    its lines (ties to the earlier one), since nearly all lines of a monthly
+    drop belong to its month; a late line is one of an earlier month. Lines
+    are counted per (file, month) with map-side combining, so the window that
+    picks each file's month sees a few rows per file.
     """
-    counts = raw.groupBy(F.col(file_col), lenient_int("Month").alias("_month")).agg(
+    counts = raw.groupBy(F.col(file_col), (lenient_int("Year") * 12 + lenient_int("Month") - 1).alias("_month")).agg(
         F.count(F.lit(1)).alias("_n"))
     ranked = Window.partitionBy(file_col).orderBy(
         F.col("_month").isNull().asc(), F.col("_n").desc(), F.col("_month").asc())
@@ -188,7 +188,8 @@ def late_lines_by_file(raw: DataFrame, file_col: str = "src_file") -> DataFrame:
         ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     covered = counts.withColumn("_covered", first)
     return covered.groupBy(file_col).agg(
-        F.first("_covered").alias("covered_month"),
+        F.floor(F.first("_covered") / 12).cast("int").alias("covered_year"),
+        (F.first("_covered") % 12 + 1).alias("covered_month"),
         F.sum("_n").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("_month") < F.col("_covered"), F.col("_n"))), F.lit(0))
         .cast("long").alias("n_late"),

@@ -277,11 +277,11 @@ FROM per_file JOIN first ON """ + " AND ".join(
 GROUP BY src_file"""
 
 LATE_LINES_BY_FILE_SQL = f"""
-WITH c AS (SELECT src_file, {_int('"Month"')} AS month, count(*) AS n FROM ontime_raw GROUP BY ALL),
+WITH c AS (SELECT src_file, {_int('"Year"')} * 12 + {_int('"Month"')} - 1 AS month, count(*) AS n FROM ontime_raw GROUP BY ALL),
 r AS (SELECT src_file, month, row_number() OVER (PARTITION BY src_file ORDER BY n DESC, month ASC) AS rn
       FROM c WHERE month IS NOT NULL),
 cov AS (SELECT src_file, month AS covered FROM r WHERE rn = 1)
-SELECT c.src_file, any_value(cov.covered) AS covered_month, sum(n) AS n_rows,
+SELECT c.src_file, CAST(any_value(cov.covered) // 12 AS INT) AS covered_year, CAST(any_value(cov.covered) % 12 + 1 AS INT) AS covered_month, sum(n) AS n_rows,
        CAST(coalesce(sum(n) FILTER (WHERE month < cov.covered), 0) AS BIGINT) AS n_late,
        CAST(coalesce(sum(n) FILTER (WHERE month IS NULL), 0) AS BIGINT) AS n_unreadable_month
 FROM c LEFT JOIN cov ON c.src_file = cov.src_file

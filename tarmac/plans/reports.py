@@ -387,3 +387,28 @@ def csv_sink(spark: SparkSession, table_dir: str, out_dir: str | None = None) ->
     folder = out_dir or scratch_dir(spark, "export")
     write_csv(analysis_table(spark, table_dir), folder)
     return read_csv_text(spark, folder)
+
+
+CAUSES = {"CarrierDelay": "carrier", "WeatherDelay": "weather", "NASDelay": "nas",
+          "SecurityDelay": "security", "LateAircraftDelay": "late_aircraft"}
+NO_AIRCRAFT = ["000000", "UNKNOW"]
+
+
+def delay_causes_by_carrier(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Cancelled, diverted and delayed flights per carrier, and what the delays came from."""
+    return grouped.cause_profile(_typed(spark, table_dir), "UniqueCarrier", CAUSES)
+
+
+def previous_flight_delay(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each flight with the scheduled departure and arrival delay of its aircraft's previous flight."""
+    flights = analysis_table(spark, table_dir).select(
+        "UniqueCarrier", "FlightNum", "TailNum", "Origin", "Dest", "CSRDepTS", "ArrDelay")
+    return grouped.with_previous(flights, "TailNum", "CSRDepTS", "ArrDelay", NO_AIRCRAFT)
+
+
+def quarantine_unreadable_flights(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Landed lines with unreadable numbers, written to a table of their own (a new scratch folder by default)."""
+    folder = out_dir or scratch_dir(spark, "quarantine")
+    found = profiling.unreadable_rows(_raw(spark, table_dir), INTEGER_COLUMNS)
+    found.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(found.schema).parquet(folder)

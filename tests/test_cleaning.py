@@ -167,7 +167,9 @@ def test_late_lines_by_file(spark):
     lines = ([raw_line(Month="3", FlightNum=str(i), src_file="m3.csv") for i in range(5)]
              + [raw_line(Month="2", src_file="m3.csv"), raw_line(Month="NA", src_file="m3.csv"),
                 raw_line(Month="4", src_file="m3.csv"),
-                raw_line(Month="1", src_file="tie.csv"), raw_line(Month="2", src_file="tie.csv")])
-    got = {r.src_file: (r.covered_month, r.n_rows, r.n_late, r.n_unreadable_month)
+                raw_line(Month="1", src_file="tie.csv"), raw_line(Month="2", src_file="tie.csv"),
+                raw_line(Year="2032", Month="1", src_file="jan.csv"), raw_line(Year="2032", Month="1", src_file="jan.csv"),
+                raw_line(Year="2031", Month="12", src_file="jan.csv")])
+    got = {r.src_file: (r.covered_year, r.covered_month, r.n_rows, r.n_late, r.n_unreadable_month)
            for r in preparation.late_lines_by_file(raw_frame(spark, lines)).collect()}
-    assert got == {"m3.csv": (3, 8, 1, 1), "tie.csv": (1, 2, 0, 0)}
+    assert got == {"m3.csv": (0, 3, 8, 1, 1), "tie.csv": (0, 1, 2, 0, 0), "jan.csv": (2032, 1, 3, 1, 0)}

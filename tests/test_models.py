@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.tuning import CrossValidatorModel
 
 from tarmac.flights import MODEL_FEATURES
@@ -211,3 +212,46 @@ def test_tune_refuses_too_few_rows(spark, sf0001):
     rows = training.keyed_model_rows(read_table(spark, sf0001, "ontime_raw")).limit(2)
     with pytest.raises(training.TooFewRows):
         training.tune(spark, rows, training.spec_for(1), None)
+
+
+def test_tune_needs_folds_but_no_test_rows(spark, sf0001):
+    rows = training.keyed_model_rows(read_table(spark, sf0001, "ontime_raw"))
+    train, _ = training.split_model_rows(rows)
+    result = training.tune(spark, train.drop("fold"), training.spec_for(1), None)
+    assert result.test_rmse is None and len(result.report) == 6 and result.report[result.best_index][3] > 0
+    unpenalised = [r[3] for r in result.report[:3]]
+    assert unpenalised == [unpenalised[0]] * 3 and result.best_index not in (1, 2)
+
+
+def test_categories_have_one_position_less_than_values_and_one_for_unseen(spark):
+    spec = training.categorical_linear_spec()
+    known = [("A", 1, 5), ("A", 1, 5), ("A", 2, 6), ("B", 1, 5), ("B", 1, 5), ("C", 2, 6)]
+    schema = "UniqueCarrier string, ProcDepTime int, ProcArrTime int"
+    encoder = Pipeline(stages=spec.pipeline.getStages()[:-2]).fit(spark.createDataFrame(known, schema))
+    rows = encoder.transform(spark.createDataFrame([("A", 1, 5), ("B", 2, 6), ("C", 1, 5), ("new", 9, 9)], schema)).collect()
+    assert [r.UniqueCarrier_vec.toArray().tolist() for r in rows] == [[1, 0, 0], [0, 1, 0], [0, 0, 0], [0, 0, 1]]
+    assert [r.ProcDepTime_vec.toArray().tolist() for r in rows] == [[1, 0], [0, 0], [1, 0], [0, 1]]
+
+
+def test_feature_importances_are_those_of_the_saved_models(spark, sf0001, tmp_path):
+    raw = read_table(spark, sf0001, "ontime_raw")
+    for code in (2, 3):
+        training.train_delay_model(spark, raw, code, str(tmp_path))
+    rows = modelling.model_feature_importance(spark, sf0001, str(tmp_path)).collect()
+    for folder in ("decision_tree", "random_forest"):
+        own = [r.importance for r in rows if r.model == folder]
+        assert len(own) == 4 and min(own) >= 0 and abs(sum(own) - 1) < 1e-9
+
+
+def test_a_later_request_replaces_an_earlier_model(spark, sf0001, tmp_path):
+    runs = modelling.run_train_requests(spark, sf0001, str(tmp_path)).collect()
+    requests = {r.request_id: r for r in read_table(spark, sf0001, "train_requests").collect()}
+    raw = read_table(spark, sf0001, "ontime_raw")
+    saved = [r for r in runs if r.best_cv_rmse is not None]
+    assert saved
+    last = max(saved, key=lambda r: (requests[r.request_id].requested_at, r.request_id))
+    own = training.keyed_model_rows(raw.where(raw.src_file == requests[last.request_id].data_file))
+    result = training.tune(spark, own, training.spec_for(last.algorithm_code), None)
+    assert abs(result.report[result.best_index][3] - last.best_cv_rmse) < 1e-6
+    kept = CrossValidatorModel.load(f"{tmp_path}/{last.model_folder}")
+    assert abs(min(kept.avgMetrics) - last.best_cv_rmse) < 1e-9

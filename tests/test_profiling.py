@@ -155,3 +155,43 @@ def test_all_keys_profile_equals_single_profiles(spark, sf0001):
         assert c.arr_count == r.arr_count
     carriers = [k for k in combined if k[0] == "UniqueCarrier"]
     assert seen + len(pair) + len(carriers) == len(combined)
+
+
+def test_percentile_ranks_are_the_nearest_for_every_small_group(spark):
+    df = spark.sql("select n as k, v from range(1, 101) as t(n) lateral view explode(sequence(1, n)) as v")
+    named = [(f"p{p}", p / 100) for p in (25, 50, 90, 99)]
+    for r in grouped.approx_percentiles(df, ["k"], "v", named).collect():
+        assert r.n == r.k
+        assert all(abs(r[name] - 1 - (r.n - 1) * p) <= 0.5 + 1e-9 for name, p in named)
+
+
+def test_distinct_counts_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "a int, b string")
+    for count in (profiling.distinct_counts, profiling.distinct_counts_approx):
+        assert sorted(map(tuple, count(empty).collect())) == [("a", 0), ("b", 0)]
+
+
+def test_correlations_of_large_values_do_not_overflow(spark):
+    top = 2**31 - 1
+    df = spark.createDataFrame([(top, -top), (top - 1, 1 - top), (-top, top), (5, -5), (top, -top)], "a int, b int")
+    assert [round(r["corr"], 9) for r in profiling.pair_correlations(df, [("a", "b"), ("a", "a")]).collect()] == [-1.0, 1.0]
+
+
+def test_cause_profile_by_hand(spark):
+    df = spark.createDataFrame([("A", 0, 0, 30, 10), ("A", 0, 1, None, None), ("A", 1, 0, 0, None), ("B", 0, 0, None, None)],
+                               "c string, Cancelled int, Diverted int, x int, y int")
+    got = {tuple(r) for r in grouped.cause_profile(df, "c", {"x": "x", "y": "y"}).collect()}
+    assert got == {("A", 3, 1, 1, 2, 30, 10, 0.75, 0.25), ("B", 1, 0, 0, 0, 0, 0, None, None)}
+
+
+def test_previous_row_of_a_key_by_hand(spark):
+    rows = [("n1", 1, 5), ("n1", 1, 9), ("n1", 2, 7), ("n1", 4, 1), ("000000", 1, 1), ("000000", 2, 2), (None, 3, 3), ("n1", None, 8)]
+    df = spark.createDataFrame(rows, "k string, d int, v int").selectExpr("k", "cast(date_from_unix_date(d) as timestamp_ntz) as t", "v")
+    got = grouped.with_previous(df, "k", "t", "v", ["000000"]).selectExpr("k", "day(t) - 1", "v", "day(Prevt) - 1", "Prevv").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(str((*r, *p)) for r, p in zip(
+        rows, [(None, None), (None, None), (1, 9), (2, 7)] + [(None, None)] * 4))
+
+
+def test_unreadable_rows_by_hand(spark):
+    df = spark.createDataFrame([("1", "?", "x"), ("NA", None, "?"), ("12\n", " NA", "y")], "a string, b string, c string")
+    assert [(r.c, r.unreadable_columns) for r in profiling.unreadable_rows(df, ["b", "a"]).collect()] == [("x", "b"), ("y", "a,b")]

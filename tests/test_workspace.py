@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.sources.workspace import remove_scratch, scratch_dir, shared_dir
+from tarmac.sources.workspace import default_dir, remove_scratch, scratch_dir, shared_dir
 
 
 def test_scratch_folders_are_unique_and_shared(spark):
@@ -30,3 +30,11 @@ def test_remove_scratch_refuses_other_paths(spark, suffix):
 def test_remove_scratch_refuses_paths_outside_the_shared_folder(spark, data_root):
     with pytest.raises(ValueError):
         remove_scratch(spark, data_root)
+
+
+def test_default_folder_is_never_local_to_a_cluster_machine():
+    assert default_dir("yarn", "hdfs", "hdfs://store/user/me").startswith("hdfs://store/user/me/tarmac-")
+    assert default_dir("local[4]", "file", "file:/home/me").startswith("/")
+    for master in ("yarn", "local-cluster[2,1,1024]", "spark://host:7077"):
+        with pytest.raises(RuntimeError):
+            default_dir(master, "file", "file:/home/me")
