@@ -154,10 +154,9 @@ class PrefixTables(dict):
                 out.append(total)
         return np.array(out, np.int32)
 
-    def fitting(self, text: str, limit: int) -> int:
-        """Characters of the longest prefix with at most limit tokens."""
-        # A token has at least one byte, and no text needs fewer tokens than its bytes by the longest token.
-        size = 8 * limit
+    def fitting(self, text: str, limit: int, tokens: int) -> int:
+        """Characters of the longest prefix with at most limit tokens; tokens is the whole text's count."""
+        size = int(1.2 * (limit + self.longest) * len(text) / max(tokens, 1)) + 100
         while True:
             counts = self.prefixes(text[:size])
             if size >= len(text) or counts[-1] > limit + self.longest:
@@ -208,7 +207,7 @@ def count_tokens(documents: DataFrame, limit: int = LIMIT, vocabulary: str | Non
             for part in slices(batch):
                 texts = [text or "" for text in part.column("text").to_pylist()]
                 tokens = [known.count(text) for text in texts]
-                fits = [len(text) if n <= limit else known.fitting(text, limit) for text, n in zip(texts, tokens)]
+                fits = [len(text) if n <= limit else known.fitting(text, limit, n) for text, n in zip(texts, tokens)]
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array([len(text.encode()) for text in texts], pa.int64()), pa.array(tokens, pa.int64()),
                     pa.array([n > limit for n in tokens], pa.bool_()), pa.array(fits, pa.int64()),

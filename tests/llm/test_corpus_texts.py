@@ -81,7 +81,7 @@ def test_prefix_counts_equal_encoding_every_prefix(vocabulary):
         counts = tables.prefixes(text).tolist()
         assert counts == [len(library.encode(text[:n], add_special_tokens=False).ids) for n in range(len(text) + 1)]
         assert tables.count(text) == counts[-1]
-        assert tables.fitting(text, 3) == max(n for n, count in enumerate(counts) if count <= 3)
+        assert tables.fitting(text, 3, counts[-1]) == max(n for n, count in enumerate(counts) if count <= 3)
 
 
 def test_token_counts_of_odd_rows(spark, vocabulary):
