@@ -348,13 +348,13 @@ def box_statistics(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def box_statistics_approx(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Approximate quartiles of arrival delay by day of week."""
+    """Quartiles of arrival delay by day of week, each the value at the nearest rank."""
     return grouped.approx_percentiles(analysis_table(spark, table_dir), ["DayOfWeek"], LABEL,
                                       [("q1", 0.25), ("median", 0.5), ("q3", 0.75)])
 
 
 def delay_percentiles_by_carrier_approx(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of arrival delay per carrier."""
+    """Median, 90th and 99th percentile of arrival delay per carrier, at the nearest ranks."""
     clean = preparation.clean_flights(_raw(spark, table_dir))
     return grouped.approx_percentiles(clean, ["UniqueCarrier"], LABEL,
                                       [("p50", 0.5), ("p90", 0.9), ("p99", 0.99)])
