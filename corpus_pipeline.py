@@ -17,6 +17,9 @@ from tarmac.llm.line_quality import fit_line_model, judge_documents, labelled_li
 from tarmac.llm.mixing import mix
 from tarmac.sources import read_table
 
+#: Texts count as copies from this Jaccard similarity of their word shingles.
+SIMILAR_WORDS, SIMILAR_PERCENT = 5, 80
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents that pass the quality rules and hold enough content lines."""
@@ -32,7 +35,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, table_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """The document with the smallest id of each group of similar texts."""
-    groups = similar_groups(docs)
+    groups = similar_groups(docs, shingle_words=SIMILAR_WORDS, percent=SIMILAR_PERCENT)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
