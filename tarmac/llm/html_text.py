@@ -6,7 +6,10 @@ summed up over the page; navigation has many short blocks without punctuation,
 an article few long ones with it. Both ratios are smoothed over neighbouring
 blocks and multiplied, and paths that reach a share of the page's typical score
 are content. Elements whose name, class or id says that they are no part of the
-article (menus, adverts, comments and the like) are set aside first.
+article (menus, adverts, comments and the like) are set aside first. A class or
+id can also name what a page's layout has beside the article (has-sidebar), so
+a marked element stays in if it holds a main or article element, or if its names
+have other words too and it holds most of the text. Readers' comments do not.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ ASIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising banner
                         "cookies disqus disclaimer footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
                         "notices pagination pager popup promo promoted related replies reply search share sharing sidebar signup social "
                         "sponsor sponsored subscribe toolbar widget".split())
+#: First words of a class or id that mark readers' comments, which can be longer than the article and made of article elements.
+COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
 #: Blocks that end where another block element begins.
 CLOSED_BY_BLOCK = frozenset(["p"])
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -48,27 +53,51 @@ SMOOTHING = (0.25, 0.5, 0.25)
 
 
 class PageBlocks(HTMLParser):
-    """Collects (path, text, characters inside links) for every block of text outside the elements set aside."""
+    """Collects (path, text, characters inside links) for every block of text outside the elements set aside.
+
+    Whether an element marked by its class or id is set aside is known at the
+    end of the page only; until then, its blocks are kept with its number.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, int | None]] = []
         self.aside = self.links = 0
         self.parts: list[str] = []
         self.linked = 0
-        self.blocks: list[tuple[str, str, int]] = []
+        self.found: list[tuple[tuple[str, str, int], list[int]]] = []
+        #: Per marked element, whether it surely stays in.
+        self.stays: list[bool] = []
+        #: Marked elements that do not stay in for their amount of text; of these, those with comments.
+        self.named: set[int] = set()
+        self.comments: set[int] = set()
 
     def end_block(self) -> None:
         if self.parts:
             text = BLANKS.sub(" ", "".join(self.parts)).strip()
             if text:
-                self.blocks.append(("/".join(tag for tag, _ in self.open), text, self.linked))
+                self.found.append((("/".join(tag for tag, _, _ in self.open), text, self.linked), self.marked_around()))
             self.parts, self.linked = [], 0
 
+    def marked_around(self) -> list[int]:
+        return [number for _, _, number in self.open if number is not None]
+
     def close_from(self, place: int) -> None:
-        self.aside -= sum(aside for _, aside in self.open[place:])
+        self.aside -= sum(aside for _, aside, _ in self.open[place:])
         del self.open[place:]
 
+    def blocks(self) -> list[tuple[str, str, int]]:
+        """The blocks outside the elements set aside, once the page has ended."""
+        unlinked = [0] * len(self.stays)
+        total = 0
+        for (_, text, linked), around in self.found:
+            if self.named.isdisjoint(around):
+                total += len(text) - linked
+                for number in around:
+                    unlinked[number] += len(text) - linked
+        stays = [sure or 2 * own > total for sure, own in zip(self.stays, unlinked)]
+        return [block for block, around in self.found if all(stays[number] for number in around)]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.parts.append(" ")
@@ -89,8 +118,26 @@ class PageBlocks(HTMLParser):
                 break
             if name in HOLDERS:
                 break
-        aside = tag in ASIDE or tag not in ("html", "body", "article", "main") and self.marked(attrs)
-        self.open.append((tag, aside))
+        aside, number = tag in ASIDE, None
+        if tag in ("article", "main"):
+            if not self.aside:
+                around = self.marked_around()
+                if tag == "main" or self.comments.isdisjoint(around):
+                    for outer in around:
+                        self.stays[outer] = True
+                        self.named.discard(outer)
+                        self.comments.discard(outer)
+        elif not aside and tag not in ("html", "body") and self.marked(attrs):
+            aside = self.hidden(attrs)
+            if not aside:
+                number = len(self.stays)
+                self.stays.append(False)
+                names = [re.findall(r"[a-z]+", part) for name, value in attrs if name in ("class", "id") for part in (value or "").lower().split()]
+                if any(words and words[0] in COMMENT_WORDS for words in names):
+                    self.comments.add(number)
+                if number in self.comments or all(ASIDE_WORDS.issuperset(words) for words in names):
+                    self.named.add(number)
+        self.open.append((tag, aside, number))
         self.aside += aside
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -110,11 +157,15 @@ class PageBlocks(HTMLParser):
             self.linked += len(data) if self.links else 0
 
     @staticmethod
-    def marked(attrs: list[tuple[str, str | None]]) -> bool:
+    def hidden(attrs: list[tuple[str, str | None]]) -> bool:
+        return any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+
+    @classmethod
+    def marked(cls, attrs: list[tuple[str, str | None]]) -> bool:
         """Whether role, class, id or hidden say that an element is no part of the article."""
+        if cls.hidden(attrs):
+            return True
         for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
             if name in ("class", "id", "role") and value and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value.lower())):
                 return True
         return False
@@ -153,7 +204,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    return "\n".join(content_blocks(page.blocks))
+    return "\n".join(content_blocks(page.blocks()))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -145,3 +145,13 @@ def test_main_text_leaves_out_what_is_no_article(spark):
     assert main_text(page) == text
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
     assert [tuple(r) for r in extract_main_text(pages).collect()] == [(1, "u", text, len(text)), (2, None, "", 0), (3, "u", "", 0)]
+
+
+@pytest.mark.parametrize("wrapper", ['class="content-sidebar-wrap"', 'class="page has-sidebar"', 'id="no-comments"'])
+@pytest.mark.parametrize("holder", ["article", "main", "div"])
+def test_main_text_inside_a_wrapper_named_for_what_is_beside_it(wrapper, holder):
+    # Made-up page; the readers' comments are longer than the article.
+    comment = "<article class=comment-body><p>I like this, very much, and could go on about it, at length.</p></article>"
+    page = f"""<body><div {wrapper}><{holder}><h1>A head</h1><p>First text, with marks, here.</p><p>Second one is here, too.</p></{holder}>
+      <div class="sidebar"><p>Read more, soon.</p></div><div id="comments">{comment * 9}</div></div></body>"""
+    assert main_text(page) == "A head\nFirst text, with marks, here.\nSecond one is here, too."
