@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, table_dir) and returns what it keeps of docs;
 ``run`` writes every stage's result to the shared scratch folder and hands it
-to the next, so a lost executor repeats one stage at most.
+to the next, so a lost executor repeats one stage at most. Rows without a
+doc_id take part: their own text decides in the first and the last stage, and
+the stages that compare documents by id leave them as they are.
 """
 
 from __future__ import annotations
@@ -22,10 +24,9 @@ SIMILAR_WORDS, SIMILAR_PERCENT = 5, 80
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Documents that pass the quality rules and hold enough content lines."""
+    """Documents that pass the quality rules and hold enough content lines, each row judged by its own text."""
     model = fit_line_model(labelled_lines(docs, read_table(spark, table_dir, "labels")))
-    kept = judge_documents(docs, model).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return judge_documents(docs, model, whole_rows=True)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
@@ -34,9 +35,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, table_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar texts."""
+    """The document with the smallest id of each group of similar texts, and all rows without an id."""
     groups = similar_groups(docs, shingle_words=SIMILAR_WORDS, percent=SIMILAR_PERCENT)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """The documents of the mix, with taken: the words to draw from each, repeats counted."""
-    return docs.join(mix(docs).where("taken > 0").select("doc_id", "taken"), "doc_id").select(*docs.columns, "taken")
+    return mix(docs, whole_rows=True)
 
 
 STAGES = [

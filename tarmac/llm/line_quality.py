@@ -188,14 +188,15 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def judge_documents(documents: DataFrame, model: LineModel, content_share: float = CONTENT_SHARE) -> DataFrame:
+def judge_documents(documents: DataFrame, model: LineModel, content_share: float = CONTENT_SHARE, whole_rows: bool = False) -> DataFrame:
     """Counts and verdict for every document, from its whole text; one row per input row.
 
     Columns: doc_id, n_words, word_chars (characters in words), n_symbols,
     n_dup_lines (lines equal to an earlier one), n_repeat_words (words in
     repeated runs of three), base_failed, content_words, kept. A null or empty
     text has no words and fails the base rule. Columns other than doc_id and
-    text are ignored; an empty table gives no rows.
+    text are ignored; an empty table gives no rows. With whole_rows, the result
+    is instead the kept rows of documents, with all their columns.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,13 +214,15 @@ def judge_documents(documents: DataFrame, model: LineModel, content_share: float
                 content = np.array([int((decode(scores[a:b], model.transitions) * line_words[a:b]).sum())
                                     for a, b in zip(line_bounds[:-1], line_bounds[1:])], np.int64)
                 failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)
-                yield pa.RecordBatch.from_arrays([
+                kept = pa.array(~failed & (content >= content_share * n_words))
+                yield part.filter(kept) if whole_rows else pa.RecordBatch.from_arrays([
                     part.column("doc_id"), *map(pa.array, (
                         n_words.astype(np.int64), texts.count(~SPACES[texts.data] & ((texts.data & 0xC0) != 0x80)),
-                        texts.count(SYMBOLS[texts.data]), duplicates, repeats, failed, content,
-                        ~failed & (content >= content_share * n_words))),
+                        texts.count(SYMBOLS[texts.data]), duplicates, repeats, failed, content)), kept,
                 ], [field.split()[0] for field in SCHEMA.split(", ")])
 
+    if whole_rows:
+        return documents.mapInArrow(judge, documents.schema)
     return documents.select("doc_id", "text").mapInArrow(judge, SCHEMA)
 
 

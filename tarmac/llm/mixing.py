@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarmac.llm.components import stored
 from tarmac.llm.words import Texts, slices
@@ -75,16 +76,22 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3), m
             .drop("_weight", "_most", "_full", "_level"))
 
 
-def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            texts = Texts(part.column("text"))
-            sizes = np.diff(np.searchsorted(texts.word_starts(), texts.bounds)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("source"), pa.array(sizes)], ["doc_id", "source", "size"])
+def _sizes(carried: list[str]):
+    """Rows of doc_id, source and size, with the carried columns."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                texts = Texts(part.column("text"))
+                sizes = np.diff(np.searchsorted(texts.word_starts(), texts.bounds)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("source"), pa.array(sizes), *map(part.column, carried)],
+                                                 ["doc_id", "source", "size", *carried])
+
+    return rows
 
 
 def mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_passes: int = MAX_PASSES,
-        block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
+        block_words: int = BLOCK_WORDS, seed: int = SEED, whole_rows: bool = False) -> DataFrame:
     """How many words of every document the mix takes; one row per input row.
 
     Columns: doc_id, size (words of the text), source_size, target (its
@@ -92,9 +99,16 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_passes
     size). A null or empty text has size 0 and is never taken; a null source is
     a source of its own. The choice depends on seed, doc_id and the sizes only.
     Columns other than doc_id, source and text are ignored, and an empty table
-    gives no rows.
+    gives no rows. With whole_rows, the result is instead the rows of documents
+    of which the mix takes words, with all their columns and taken.
     """
-    sizes = stored(documents.select("doc_id", "source", "text").mapInArrow(_sizes, "doc_id long, source string, size long"), "sizes")
+    rows, carried = documents.select("doc_id", "source", "text"), []
+    schema = StructType().add("doc_id", "long").add("source", "string").add("size", "long")
+    if whole_rows:
+        rest = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"])
+        rows, carried = documents.select("doc_id", "source", "text", rest.alias("rest")), ["text", "rest"]
+        schema = StructType([*schema, *rows.select(carried).schema])
+    sizes = stored(rows.mapInArrow(_sizes(carried), schema), "sizes")
     sources = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs")), weights, max_passes)
     sources = (sources.withColumn("seats", F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block_words).cast("long"))
                .withColumn("all", F.lit(0)))
@@ -114,11 +128,13 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_passes
     laid = placed.withColumns({"before": before, "all": F.sum("size").over(shard)})
     words = F.least(F.col("blocks") * block_words, max_passes * F.col("all"))
     passes = F.coalesce(F.floor(F.col("words") / F.nullif("all", F.lit(0))), F.lit(0))
-    rest = F.col("words") - passes * F.col("all") - F.col("before")
-    return (laid.join(quotas, F.col("source").eqNullSafe(F.col("s")) & (F.col("shard") == F.col("t")))
-            .withColumn("words", words)
-            .select("doc_id", "size", "source_size", "target",
-                    (passes * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))).cast("long").alias("taken")))
+    left = F.col("words") - passes * F.col("all") - F.col("before")
+    taken = (passes * F.col("size") + F.greatest(F.lit(0), F.least("size", left))).cast("long").alias("taken")
+    mixed = (laid.join(quotas, F.col("source").eqNullSafe(F.col("s")) & (F.col("shard") == F.col("t")))
+             .withColumn("words", words).select("doc_id", "size", "source_size", "target", taken, *carried))
+    if whole_rows:
+        return mixed.where("taken > 0").select(*["text" if c == "text" else F.col(f"rest.`{c}`") for c in documents.columns], "taken")
+    return mixed
 
 
 def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -17,3 +17,13 @@ def test_near_copies_from_four_fifths_similarity_are_dropped(spark):
                                   (3, numbered("a", changed=(20, 40, 60, 80)), None)], DOCS)
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_rows_without_an_id_pass_every_stage(spark, tmp_path):
+    good = [numbered(word) + "." for word in ("house", "stone", "tree")]
+    docs = spark.createDataFrame([(None, good[0], "a"), (None, good[1], "a"), (None, "short", "a"), (1, good[2], "a")], DOCS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r.text for r in mixed) == good
