@@ -10,6 +10,7 @@ the stages that compare documents by id leave them as they are.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.llm.components import stored
 from tarmac.llm.decontamination import without_items
@@ -34,8 +35,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, table_dir: str) ->
     return drop_shared_lines(docs).selectExpr(*("length(text) as n_chars" if c == "n_chars" else f"`{c}`" for c in docs.columns))
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """The row with the longest text of each doc_id, and all rows without one."""
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    longest = (docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+               .agg(F.max_by(row, F.struct(F.length("text"), F.col("text"))).alias("row")).select("row.*"))
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).union(stored(longest, "longest-rows"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar texts, and all rows without an id."""
+    """The document with the smallest id of each group of similar texts, and all rows without an id.
+
+    Of rows that share an id, the one with the longest text counts.
+    """
+    docs = one_row_per_id(docs)
     groups = similar_groups(docs, shingle_words=SIMILAR_WORDS, percent=SIMILAR_PERCENT)
     return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 

@@ -27,3 +27,11 @@ def test_rows_without_an_id_pass_every_stage(spark, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r.text for r in mixed) == good
+
+
+def test_repeated_ids_leave_one_row_and_are_not_multiplied(spark):
+    docs = spark.createDataFrame([(1, numbered("a"), "x"), (1, numbered("a"), "x"), (1, numbered("a", 90), "x"), (2, numbered("b"), "x")], DOCS)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [(1, numbered("a"), "x"), (2, numbered("b"), "x")]
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert len(mixed) == 4 and sum(r.taken for r in mixed) == 400
