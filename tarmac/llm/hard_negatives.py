@@ -29,7 +29,8 @@ POSITIVES = 5
 NEGATIVES = 10
 #: Negatives score between these shares of the positive's score, in percent.
 LEAST_PERCENT, MOST_PERCENT = 30, 90
-#: Rows of a block, and anchors that meet a block at once, about.
+#: Rows of a block, at least (so that small tables use all cores) and about, and anchors that meet a block at once.
+LEAST_ROWS = 512
 BLOCK_ROWS = 32768
 BLOCK_ANCHORS = 8192
 #: Scores held at once while anchors are compared with a block.
@@ -160,8 +161,9 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
                 F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")), "vectors")
     size = (rows.groupBy("label").agg(F.count("*").alias("n"), F.count_if("is_anchor").alias("anchors"))
             .agg(F.sum("n").alias("n"), F.max("n").alias("largest"), F.sum("anchors").alias("anchors")).first())
-    blocks, teams = -(-(size.n or 1) // block_rows), -(-(size.anchors or 1) // block_anchors)
-    parts = -(-2 * (size.largest or 1) // block_rows)
+    n, cores = size.n or 1, vectors.sparkSession.sparkContext.defaultParallelism
+    blocks, teams = max(-(-n // block_rows), min(4 * cores, n // LEAST_ROWS)), -(-(size.anchors or 1) // block_anchors)
+    parts = -(-2 * (size.largest or 1) * blocks // n)
 
     def block_of(part: Column) -> Column:
         return F.pmod(F.xxhash64("label", part), F.lit(blocks))

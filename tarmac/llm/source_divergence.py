@@ -14,7 +14,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ TOP_TERMS = 200
 WHOLE = 1_000_000_000
 #: Terms that a task counts before it hands the counts on.
 HELD_TERMS = 200_000
+#: Cells that one task compares, about, and counts that it lays out at once.
+PART_CELLS = 20_000
+TILE_COUNTS = 1 << 20
 
 #: ASCII letters in lower case and all bytes of other characters; anything else separates terms.
 _LETTERS = bytes(b | 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
@@ -87,44 +92,46 @@ def _top_terms(terms: DataFrame, groups: DataFrame, top: int) -> DataFrame:
             .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value", "rank"))
 
 
-def _source_pairs(kept: DataFrame, terms: DataFrame, groups: DataFrame) -> DataFrame:
+def _summed_divergence(cells: pa.Table, sources: pa.Table) -> pa.Table:
+    """For some cells of a language: the divergence of each source from each other, summed over their terms."""
+    names = sources.column("source").to_pylist()
+    total, terms = sources.column("total").to_numpy(), sources.column("terms").to_numpy()
+    place = {name: k for k, name in enumerate(names)}
+    sums = np.zeros((len(names), len(names)), np.int64)
+    tile = max(1, TILE_COUNTS // max(1, len(names)))
+    for start in range(0, cells.num_rows, tile):
+        part = cells.slice(start, tile)
+        held = part.column("held").combine_chunks()
+        counts = np.zeros((part.num_rows, len(names)), np.int64)
+        rows = np.repeat(np.arange(part.num_rows), pc.list_value_length(held).to_numpy())
+        counts[rows, [place[name] for name in held.flatten().field("source").to_pylist()]] = held.flatten().field("n").to_numpy()
+        # Python's integers where a product could exceed 64 bits.
+        exact = counts if counts.max(initial=0) < (1 << 63) // WHOLE - 1 else counts.astype(object)
+        shares = (1 + WHOLE * (exact + 1) // (total + terms)).astype(np.int64)
+        size = part.column("size").to_numpy()
+        for k in range(len(names)):
+            sums[k] += size @ ((shares[:, k: k + 1] - shares) ** 2 // shares)
+    pairs = [(a, b) for a in range(len(names)) for b in range(len(names)) if a != b]
+    lang = pa.array([sources.column("lang")[0].as_py()] * len(pairs), pa.string()) if names else pa.array([], pa.string())
+    return pa.table([lang, pa.array([names[a] for a, _ in pairs], pa.string()), pa.array([names[b] for _, b in pairs], pa.string()),
+                     pa.array([int(sums[pair]) for pair in pairs], pa.int64())], ["lang", "source", "item", "value"])
+
+
+def _source_pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
     """The summed divergence of each source from each other source of its language.
 
-    Terms that one of the two lacks are not paired up: their cells follow from
-    each source's own counts, less the terms that both hold.
+    Terms with equal counts in every source form one cell. The cells of a
+    language are dealt to as many tasks as their number needs, and each task gets
+    the language's sources; there are few, as the result has a row per pair.
     """
-    held = F.col("held")
-    both = (kept.where(F.size("held") > 1).select("lang", F.posexplode("held").alias("place", "a"), "held")
-            .select("lang", "a", F.explode(F.slice(held, F.col("place") + 2, F.size(held))).alias("b"))
-            .groupBy("lang", F.col("a.source").alias("a"), F.col("b.source").alias("b"), F.col("a.n").alias("x"), F.col("b.n").alias("y"))
-            .agg(F.count("*").alias("size")))
-    turned = F.explode(F.array(F.struct("a", "b", "x", "y"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("y").alias("x"), F.col("x").alias("y"))))
-    both = both.select("lang", "size", turned.alias("c")).select("lang", "c.*", "size")
-
-    def cell(x: Column, y: Column, size: Column) -> Column:
-        return F.struct(x.cast("long").alias("x"), y.cast("long").alias("y"), size.cast("long").alias("size"))
-
-    none, size = F.lit(0), F.col("size")
-    met = both.select("lang", "a", "b", F.explode(F.array(
-        cell(F.col("x"), F.col("y"), size), cell(F.col("x"), none, -size), cell(none, F.col("y"), -size), cell(none, none, size))).alias("c"))
-    own = terms.groupBy("lang", "source", "n").agg(F.count("*").alias("size"))
-    names = groups.select("lang", "source")
-    alone = (own.withColumnRenamed("source", "a").join(names.withColumnRenamed("source", "b"), "lang").where("a <> b")
-             .select("lang", F.explode(F.array(
-                 F.struct("a", "b", cell(F.col("n"), none, size).alias("c")),
-                 F.struct(F.col("b").alias("a"), F.col("a").alias("b"), cell(none, F.col("n"), size).alias("c")),
-                 F.struct("a", "b", cell(none, none, -size).alias("c")),
-                 F.struct(F.col("b").alias("a"), F.col("a").alias("b"), cell(none, none, -size).alias("c")))).alias("e")).select("lang", "e.*"))
-    first, second = groups.withColumnRenamed("source", "a"), groups.select("lang", F.col("source").alias("b"), F.col("total").alias("other_total"))
-    pairs = first.join(second, "lang").where("a <> b")
-    nothing = pairs.select("lang", "a", "b", cell(none, none, F.col("terms")).alias("c"))
-    cells = met.union(alone).union(nothing).groupBy("lang", "a", "b", "c.x", "c.y").agg(F.sum("c.size").alias("size"))
-    values = (cells.join(pairs, ["lang", "a", "b"])
-              .withColumn("p", share(F.col("x"), F.col("total"), F.col("terms")))
-              .withColumn("q", share(F.col("y"), F.col("other_total"), F.col("terms")))
-              .groupBy("lang", "a", "b").agg(F.coalesce(F.sum(F.col("size") * divergence(F.col("p"), F.col("q"))), F.lit(0)).alias("value")))
-    rank = F.row_number().over(Window.partitionBy("lang", "a").orderBy(F.desc("value"), "b"))
-    return values.select("lang", F.col("a").alias("source"), F.lit("pair").alias("part"), F.col("b").alias("item"), "value", rank.alias("rank"))
+    cells = stored(kept.groupBy("lang", "held").agg(F.count("*").alias("size")), "cells")
+    parts = 1 + cells.count() // PART_CELLS
+    dealt = cells.withColumn("part", F.pmod(F.xxhash64("held"), F.lit(parts))).groupBy("lang", "part")
+    sources = groups.toDF(*groups.columns).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    values = (dealt.cogroup(sources.groupBy("lang", "part")).applyInArrow(_summed_divergence, "lang string, source string, item string, value long")
+              .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
+    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
+    return values.select("lang", "source", F.lit("pair").alias("part"), "item", "value", rank.alias("rank"))
 
 
 def divergence_report(documents: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_TERMS) -> DataFrame:
@@ -151,7 +158,7 @@ def divergence_report(documents: DataFrame, min_docs: int = MIN_DOCS, top: int =
     groups = stored(by_term.where("term is null").select("lang", F.inline("held")).drop("n")
                     .join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
                     .na.fill(0, ["total", "terms", "lang_total"]), "groups")
-    return _source_pairs(kept, terms, groups).union(_top_terms(terms, groups, top))
+    return _source_pairs(kept, groups).union(_top_terms(terms, groups, top))
 
 
 def source_divergence(spark: SparkSession, table_dir: str) -> DataFrame:
