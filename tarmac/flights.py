@@ -44,6 +44,9 @@ LOAD_COLUMNS = ["src_file", "loaded_at"]
 # Text columns of the typed extract; every other flight column is an integer.
 TYPED_TEXT_COLUMNS = ["UniqueCarrier", "TailNum", "Origin", "Dest", "CancellationCode"]
 
+# Tail numbers that stand for no aircraft.
+NO_AIRCRAFT = ["000000", "UNKNOW"]
+
 LABEL = "ArrDelay"
 CANCELLED = "Cancelled"
 

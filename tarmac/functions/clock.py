@@ -38,3 +38,16 @@ def departure_timestamp(year: Column | str, month: Column | str,
 def residual_delay(arr: Column | str = "ArrDelay", dep: Column | str = "DepDelay") -> Column:
     """Delay gained or lost after pushback: arrival minus departure delay."""
     return (_c(arr) - _c(dep)).cast("int")
+
+
+def local_micros(ts: Column | str) -> Column:
+    """Microseconds of a zone-less timestamp since 1970-01-01, whatever the session's time zone."""
+    since = _c(ts) - F.lit("1970-01-01").cast("timestamp_ntz")
+    days, hours, minutes = (F.extract(F.lit(unit), since).cast("long") for unit in ("DAY", "HOUR", "MINUTE"))
+    seconds = F.extract(F.lit("SECOND"), since)
+    return ((days * 24 + hours) * 60 + minutes) * 60_000_000 + (seconds * 1_000_000).cast("long")
+
+
+def local_minute(ts: Column | str) -> Column:
+    """Whole minutes of a zone-less timestamp since 1970-01-01."""
+    return F.floor(local_micros(ts) / 60_000_000)

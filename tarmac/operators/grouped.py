@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.clock import local_micros
+
 # Default (prefix, column) pairs profiled by the delay reports.
 DELAY_MEASURES = (("arr", "ArrDelay"), ("res", "ResDelay"))
 
@@ -158,7 +160,7 @@ def with_previous(df: DataFrame, key: str, at: str, value: str, no_key: Sequence
     lists texts that stand for no key. Those rows do not meet in a group.
     """
     known = F.col(key).isNotNull() & ~F.coalesce(F.col(key).isin(*no_key), F.lit(False)) & F.col(at).isNotNull()
-    earlier = (Window.partitionBy(key).orderBy(F.unix_micros(F.col(at).cast("timestamp")))
+    earlier = (Window.partitionBy(key).orderBy(local_micros(at))
                .rangeBetween(Window.unboundedPreceding, -1))
     latest = F.max(F.struct(at, value)).over(earlier)
     found = df.where(known).withColumn("_latest", latest)

@@ -178,30 +178,43 @@ def subset_has_no_label(df: DataFrame, predicate: Column, label: str) -> DataFra
             .withColumn("holds", F.col("n_cancelled_with_label") == 0))
 
 
-def pair_moment_sums(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Exact co-moment sums of ``cols`` per null pattern.
+def pair_moment_sums(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Exact co-moment sums of ``cols`` per null pattern, and per value of ``by``.
 
     One row per null pattern (``mask``, bit i set when ``cols[i]`` is null)
     with the row count ``n``, the sum ``s{i}`` of each column and the sum
-    ``p{i}_{j}`` (i <= j) of each product. Integer columns are summed as
-    decimals, so the totals are exact; floating-point columns as doubles. Both
-    levels are plain sums: one row per record, combined map-side, and the
-    result has at most 2^len(cols) rows (in practice a handful).
+    ``p{i}_{j}`` (i <= j) of each product. Products of 32-bit integers are
+    summed within a task as their upper and lower halves, which cannot overflow,
+    and put together as decimals; wider integers are summed as decimals
+    throughout, so the totals are exact. Floating-point columns are summed as
+    doubles. Both levels are plain sums: one row per record, combined map-side,
+    and the result has at most 2^len(cols) rows per group (in practice a handful).
     """
-    integral = {f.name for f in df.schema.fields if isinstance(f.dataType, IntegralType)}
-    exact = all(c in integral for c in cols)
-    kind = "decimal(19,0)" if exact else "double"
+    types = {f.name: f.dataType for f in df.schema.fields}
+    exact = all(isinstance(types[c], IntegralType) for c in cols)
+    halves = exact and not any(isinstance(types[c], LongType) for c in cols)
+    kind = "long" if halves else "decimal(19,0)" if exact else "double"
+    merge = "decimal(38,0)" if exact else "double"
     mask = sum((F.col(c).isNull().cast("long") * F.lit(1 << i) for i, c in enumerate(cols)),
                F.lit(0))
-    names = ["n"] + [f"s{i}" for i in range(len(cols))] + [
-        f"p{i}_{j}" for i in range(len(cols)) for j in range(i, len(cols))]
-    values = [F.lit(1).cast("long")] + [F.col(c).cast(kind) for c in cols] + [
-        F.col(a).cast(kind) * F.col(cols[j]).cast(kind)
-        for i, a in enumerate(cols) for j in range(i, len(cols))]
-    per_task = df.groupBy(mask.alias("mask"), F.spark_partition_id().alias("task")).agg(
-        *[F.sum(v).alias(name) for v, name in zip(values, names)])
-    merge = "decimal(38,0)" if exact else "double"
-    return per_task.groupBy("mask").agg(*[F.sum(F.col(n).cast(merge)).alias(n) for n in names])
+    sums = {"n": F.lit(1).cast("long"), **{f"s{i}": F.col(c).cast(kind) for i, c in enumerate(cols)}}
+    products = {f"p{i}_{j}": F.col(a).cast(kind) * F.col(cols[j]).cast(kind)
+                for i, a in enumerate(cols) for j in range(i, len(cols))}
+    if halves:
+        upper = {f"{name}_upper": F.shiftright(product, 32) for name, product in products.items()}
+        parts = {**sums, **upper, **{name: product.bitwiseAND(F.lit(0xFFFFFFFF)) for name, product in products.items()}}
+    else:
+        parts = {**sums, **products}
+    per_task = df.groupBy(*by, mask.alias("mask"), F.spark_partition_id().alias("task")).agg(
+        *[F.sum(value).alias(name) for name, value in parts.items()])
+
+    def whole(name: str) -> Column:
+        total = F.sum(F.col(name).cast(merge))
+        if halves and name in products:
+            total += F.sum(F.col(f"{name}_upper").cast(merge)) * F.lit(1 << 32).cast("decimal(10,0)")
+        return total.cast(merge).alias(name)
+
+    return per_task.groupBy(*by, "mask").agg(*[whole(name) for name in [*sums, *products]])
 
 
 def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

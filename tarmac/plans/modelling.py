@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +19,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.ml.feature import VectorAssembler
 
 from tarmac.flights import CATEGORICAL_FEATURES, LABEL, MODEL_FEATURES
-from tarmac.models import training
+from tarmac.models import monthly, training
 from tarmac.operators import features as feats
 from tarmac.operators.sampling import assign_split, sample_rows as hash_sample
 from tarmac.plans import preparation
@@ -95,11 +96,8 @@ def model_save_reload(spark: SparkSession, table_dir: str, model_root: str | Non
                     .cast("double").alias("max_abs_diff"))
 
 
-def score_test_flights(spark: SparkSession, table_dir: str, model_root: str | None = None) -> DataFrame:
-    """Score the held-out part with the saved best linear model: n_test and rmse.
-
-    Tunes and saves the linear model first when ``model_root`` holds none.
-    """
+def saved_linear_model(spark: SparkSession, table_dir: str, model_root: str | None) -> PipelineModel:
+    """The best linear model saved under ``model_root``; tuned and saved there first if there is none."""
     root = model_root or scratch_dir(spark, "models")
     folder = f"{root}/{training.MODEL_FOLDERS[1]}"
     jvm = spark.sparkContext._jvm
@@ -107,7 +105,15 @@ def score_test_flights(spark: SparkSession, table_dir: str, model_root: str | No
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         training.train_delay_model(spark, _raw(spark, table_dir), 1, root)
-    best = training.load_best_model(folder)
+    return training.load_best_model(folder)
+
+
+def score_test_flights(spark: SparkSession, table_dir: str, model_root: str | None = None) -> DataFrame:
+    """Score the held-out part with the saved best linear model: n_test and rmse.
+
+    Tunes and saves the linear model first when ``model_root`` holds none.
+    """
+    best = saved_linear_model(spark, table_dir, model_root)
     keyed = training.keyed_model_rows(_raw(spark, table_dir))
     _, test = training.split_model_rows(keyed)
     scored = best.transform(test)
@@ -116,6 +122,29 @@ def score_test_flights(spark: SparkSession, table_dir: str, model_root: str | No
         F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(LABEL), 2))).alias("rmse"))
 
 
+def predict_missing_delays(spark: SparkSession, table_dir: str, model_root: str | None = None) -> DataFrame:
+    """Departed flights without an arrival delay on record, with the saved linear model's prediction.
+
+    Tunes and saves the linear model first when ``model_root`` holds none.
+    """
+    best = saved_linear_model(spark, table_dir, model_root)
+    return best.transform(preparation.flights_without_delay(_raw(spark, table_dir))).drop("features")
+
+
+def _monthly_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    return preparation.clean_flights(_raw(spark, table_dir), keep_cols=tuple(monthly.MONTH))
+
+
+def backtest_delay_models(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Error of each delay model on every month, trained on all months before it."""
+    return monthly.backtest_delay_models(_monthly_rows(spark, table_dir))
+
+
+def feature_drift_by_month(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far each month's features and delays are distributed from those of all earlier months."""
+    return monthly.feature_drift(_monthly_rows(spark, table_dir))
+
+
 def model_feature_importance(spark: SparkSession, table_dir: str, model_root: str | None = None) -> DataFrame:
     """Each feature's share of the variance that the saved tree and forest explain.
 

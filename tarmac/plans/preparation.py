@@ -34,21 +34,14 @@ def raw_flight_lines(raw: DataFrame) -> DataFrame:
     return raw.drop(*LEAKAGE_COLUMNS).drop(*LOAD_COLUMNS)
 
 
-def clean_flights(raw: DataFrame, keep_row_key: bool = False,
-                  group_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Clean landed flight text into DepTime, CRSArrTime, UniqueCarrier,
-    ArrDelay, DepDelay, TaxiOut.
+def flown_lines(raw: DataFrame, keep_row_key: bool = False, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct landed lines of flights that were not cancelled, with their numbers read.
 
     Steps: drop the leakage and load columns; keep one of each set of
     identical lines (text compared exactly, before any casting); read the
     twelve numeric columns as integers; keep flights whose Cancelled is 0;
-    drop the unused columns; fill a null TaxiOut with 0; drop rows without
-    an ArrDelay. Identical output rows are all kept.
-
-    ``keep_row_key`` adds ``row_key``, a fingerprint of the deduplicated
-    line, which tells output rows apart for repeatable splits.
-    ``group_cols`` (e.g. ``('src_file',)``) are kept and deduplicate within
-    each group, which cleans many landed files in one job.
+    fill a null TaxiOut with 0. ``keep_row_key`` and ``group_cols`` are those
+    of ``clean_flights``.
     """
     lines = raw.drop(*LEAKAGE_COLUMNS).drop(*[c for c in LOAD_COLUMNS if c not in group_cols])
     df = cleaning.drop_duplicate_rows(lines)
@@ -56,13 +49,39 @@ def clean_flights(raw: DataFrame, keep_row_key: bool = False,
         df = with_row_key(df, KEPT_RAW_COLUMNS, ROW_KEY)
     df = cleaning.cast_integer_columns(df, INTEGER_COLUMNS)
     df = cleaning.filter_not_cancelled(df, CANCELLED)
-    df = cleaning.drop_unused_columns(df, UNUSED_COLUMNS)
-    df = cleaning.fill_null_constant(df, {"TaxiOut": 0})
+    return cleaning.fill_null_constant(df, {"TaxiOut": 0})
+
+
+def clean_flights(raw: DataFrame, keep_row_key: bool = False, group_cols: tuple[str, ...] = (),
+                  keep_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Clean landed flight text into DepTime, CRSArrTime, UniqueCarrier,
+    ArrDelay, DepDelay, TaxiOut.
+
+    These are the ``flown_lines`` without the unused columns and without the
+    rows that lack an ArrDelay. Identical output rows are all kept.
+
+    ``keep_row_key`` adds ``row_key``, a fingerprint of the deduplicated
+    line, which tells output rows apart for repeatable splits.
+    ``group_cols`` (e.g. ``('src_file',)``) are kept and deduplicate within
+    each group, which cleans many landed files in one job. ``keep_cols`` are
+    unused columns to keep (e.g. Year and Month).
+    """
+    df = cleaning.drop_unused_columns(flown_lines(raw, keep_row_key, group_cols),
+                                      [c for c in UNUSED_COLUMNS if c not in keep_cols])
     df = cleaning.drop_null_label(df, LABEL)
-    extra = list(group_cols) + ([ROW_KEY] if keep_row_key else [])
+    extra = list(group_cols) + ([ROW_KEY] if keep_row_key else []) + list(keep_cols)
     return df.select(*extra, *CLEAN_COLUMNS)
 
 
+def flights_without_delay(raw: DataFrame) -> DataFrame:
+    """Flown flights whose ArrDelay is missing or unreadable but whose model features are known.
+
+    Date, carrier, flight number and airports as written, and the features.
+    """
+    df = flown_lines(raw).where(F.col(LABEL).isNull())
+    return drop_null_features(df).select("Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "Dest", *MODEL_FEATURES)
+
+
 def add_hour_features(df: DataFrame) -> DataFrame:
     """ProcDepTime and ProcArrTime: hours of DepTime and CRSArrTime (2400 gives 24)."""
     return df.withColumns({

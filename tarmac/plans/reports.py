@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.flights import (
-    CANCELLED, FLIGHT_COLUMNS, INTEGER_COLUMNS, LABEL, LEAKAGE_COLUMNS, TYPED_TEXT_COLUMNS,
+    CANCELLED, FLIGHT_COLUMNS, INTEGER_COLUMNS, LABEL, LEAKAGE_COLUMNS, NO_AIRCRAFT, TYPED_TEXT_COLUMNS,
 )
 from tarmac.functions.clock import hhmm_hour, residual_delay
-from tarmac.operators import cleaning, grouped, profiling
+from tarmac.operators import cleaning, grouped, network, profiling
 from tarmac.plans import preparation
 from tarmac.sources.landing import validate_input_files as validate_files
 from tarmac.sources.csv import read_csv_text, write_csv
@@ -391,7 +391,6 @@ def csv_sink(spark: SparkSession, table_dir: str, out_dir: str | None = None) ->
 
 CAUSES = {"CarrierDelay": "carrier", "WeatherDelay": "weather", "NASDelay": "nas",
           "SecurityDelay": "security", "LateAircraftDelay": "late_aircraft"}
-NO_AIRCRAFT = ["000000", "UNKNOW"]
 
 
 def delay_causes_by_carrier(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -406,6 +405,31 @@ def previous_flight_delay(spark: SparkSession, table_dir: str) -> DataFrame:
     return grouped.with_previous(flights, "TailNum", "CSRDepTS", "ArrDelay", NO_AIRCRAFT)
 
 
+def _flown(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The typed extract's flights that were not cancelled, with their departure timestamps."""
+    return preparation.add_departure_timestamps(cleaning.filter_not_cancelled(_typed(spark, table_dir), CANCELLED))
+
+
+def aircraft_rotations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Unbroken chains of flights per aircraft, and where each breaks off."""
+    return network.aircraft_rotations(_flown(spark, table_dir))
+
+
+def airport_congestion(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Taxi minutes and the peak number of taxiing aircraft per airport and date."""
+    return network.airport_congestion(_flown(spark, table_dir))
+
+
+def delay_propagation(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each flight's inherited, own and passed-on delay minutes."""
+    return network.delay_propagation(analysis_table(spark, table_dir))
+
+
+def missed_connections(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Connections per route through each hub, and how many of them delays broke."""
+    return network.missed_connections(analysis_table(spark, table_dir))
+
+
 def quarantine_unreadable_flights(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Landed lines with unreadable numbers, written to a table of their own (a new scratch folder by default)."""
     folder = out_dir or scratch_dir(spark, "quarantine")
