@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -46,6 +47,9 @@ HOLDERS = frozenset("ul ol dl table body article section div".split())
 MARKS = re.compile(r"[.,;:!?…、。，！？]")
 BLANKS = re.compile(r"\s+")
 
+#: Elements nested deeper become neighbours of the last one, as in browsers.
+DEEPEST = 512
+
 #: Share of the page's mean score, weighted by text, that a path must reach.
 THRESHOLD = 0.1
 #: Weights of a block and its neighbours in the smoothed ratios.
@@ -55,17 +59,20 @@ SMOOTHING = (0.25, 0.5, 0.25)
 class PageBlocks(HTMLParser):
     """Collects (path, text, characters inside links) for every block of text outside the elements set aside.
 
-    Whether an element marked by its class or id is set aside is known at the
+    Paths are numbered: the path of an element follows from its parent's and its name. Whether an element marked by its class or id is set aside is known at the
     end of the page only; until then, its blocks are kept with its number.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int | None]] = []
+        self.open: list[tuple[str, bool, int | None, int]] = []
+        self.paths: dict[tuple[int, str], int] = {}
         self.aside = self.links = 0
         self.parts: list[str] = []
         self.linked = 0
-        self.found: list[tuple[tuple[str, str, int], list[int]]] = []
+        #: Whether a CDATA section may still find its end.
+        self.sections_end = True
+        self.found: list[tuple[tuple[int, str, int], list[int]]] = []
         #: Per marked element, whether it surely stays in.
         self.stays: list[bool] = []
         #: Marked elements that do not stay in for their amount of text; of these, those with comments.
@@ -76,17 +83,20 @@ class PageBlocks(HTMLParser):
         if self.parts:
             text = BLANKS.sub(" ", "".join(self.parts)).strip()
             if text:
-                self.found.append((("/".join(tag for tag, _, _ in self.open), text, self.linked), self.marked_around()))
+                self.found.append(((self.path(), text, min(self.linked, len(text))), self.marked_around()))
             self.parts, self.linked = [], 0
 
+    def path(self) -> int:
+        return self.open[-1][3] if self.open else 0
+
     def marked_around(self) -> list[int]:
-        return [number for _, _, number in self.open if number is not None]
+        return [number for _, _, number, _ in self.open if number is not None]
 
     def close_from(self, place: int) -> None:
-        self.aside -= sum(aside for _, aside, _ in self.open[place:])
+        self.aside -= sum(aside for _, aside, _, _ in self.open[place:])
         del self.open[place:]
 
-    def blocks(self) -> list[tuple[str, str, int]]:
+    def blocks(self) -> list[tuple[int, str, int]]:
         """The blocks outside the elements set aside, once the page has ended."""
         unlinked = [0] * len(self.stays)
         total = 0
@@ -137,7 +147,9 @@ class PageBlocks(HTMLParser):
                     self.comments.add(number)
                 if number in self.comments or all(ASIDE_WORDS.issuperset(words) for words in names):
                     self.named.add(number)
-        self.open.append((tag, aside, number))
+        if len(self.open) >= DEEPEST:
+            self.close_from(DEEPEST - 1)
+        self.open.append((tag, aside, number, self.paths.setdefault((self.path(), tag), len(self.paths) + 1)))
         self.aside += aside
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -151,6 +163,20 @@ class PageBlocks(HTMLParser):
                 return
         self.links -= tag == "a" and self.links > 0
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment without an end reaches to the end of the page."""
+        end = self.rawdata.find("-->", i + 2)
+        return end + 3 if end >= 0 else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """A section such as <![CDATA[...]]>, of whatever kind, is a comment."""
+        end = self.rawdata.find(">", i)
+        if self.rawdata[i: i + 9].upper() == "<![CDATA[" and self.sections_end:
+            close = self.rawdata.find("]]>", i)
+            self.sections_end = close >= 0
+            end = close + 2 if close >= 0 else end
+        return end + 1 if end >= 0 else len(self.rawdata)
+
     def handle_data(self, data: str) -> None:
         if not self.aside:
             self.parts.append(data)
@@ -177,7 +203,7 @@ def smoothed(values: list[float]) -> list[float]:
     return [before * a + here * b + after * c for a, b, c in zip(padded, padded[1:], padded[2:])]
 
 
-def content_blocks(blocks: list[tuple[str, str, int]]) -> list[str]:
+def content_blocks(blocks: list[tuple[int, str, int]]) -> list[str]:
     """The texts of the blocks whose tag paths carry the article."""
     if not blocks:
         return []
@@ -200,9 +226,13 @@ def content_blocks(blocks: list[tuple[str, str, int]]) -> list[str]:
 
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by line feeds; empty if there is none."""
-    page = PageBlocks()
-    page.feed(html or "")
+    page, html = PageBlocks(), html or ""
+    # No tag is whole after the last >, so a < there is no reason to look for one.
+    last = html.rfind(">") + 1
+    page.feed(html[:last])
     page.close()
+    if last < len(html) and not page.cdata_elem:
+        page.handle_data(unescape(html[last:].partition("<")[0]))
     page.end_block()
     return "\n".join(content_blocks(page.blocks()))
 
@@ -212,6 +242,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded and white space inside a block becomes one
     space. A null or empty page, or one without an article, has empty text.
+    Malformed pages are read as browsers read them: unclosed comments reach to
+    the end, unknown declarations are comments, and an unfinished last tag is left out.
     Repeated rows give repeated results; other columns are ignored; an empty
     table gives no rows.
     """
