@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 WINDOW = 256
-#: Characters at either end of a window that the neighbouring window decides, where there is one.
+#: Half of what neighbouring windows overlap.
 MARGIN = 20
 #: Windows that advance together; their arrays fit a processor's cache.
 TOGETHER = 4096
@@ -104,9 +104,9 @@ def best_labels(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
 def tag(tagger: Tagger, texts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A label for every character of many texts, laid end to end; a text's labels depend on that text only.
 
-    Texts are cut into overlapping windows. Each character takes its label from
-    the window in whose inside it lies, so that the labels of a whole text fit
-    together again; a span across a seam is one span.
+    Texts are cut into overlapping windows. Where two overlap, one gives way to
+    the other at a character that both label alike, the one nearest the middle,
+    so that the labels of a whole text fit together and no span is cut.
     """
     step = WINDOW - 2 * MARGIN
     sizes = np.diff(bounds)
@@ -120,14 +120,21 @@ def tag(tagger: Tagger, texts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         return out
     at = np.arange(WINDOW)[:, None]
     even = -(-len(text) // -(-len(text) // TOGETHER))
+    labels = np.empty((WINDOW, len(text)), np.uint8)
     for k in range(0, len(text), even):
         some = slice(k, k + even)
         places = start[some] + at
-        inside = places < end[some]
-        x = np.where(inside, texts[np.minimum(places, len(texts) - 1)], 0).astype(np.intp)
-        labels = best_labels(label_scores(tagger, x), tagger.moves)
-        own = inside & ((at >= MARGIN) | (first[some] == 0)) & ((at < WINDOW - MARGIN) | (first[some] == count[text[some]] - 1)) & (labels > 0)
-        out[places[own]] = labels[own]
+        x = np.where(places < end[some], texts[np.minimum(places, len(texts) - 1)], 0).astype(np.intp)
+        labels[:, some] = best_labels(label_scores(tagger, x), tagger.moves)
+    overlap = np.arange(2 * MARGIN)[:, None]
+    differ = labels[-2 * MARGIN:, :-1] != labels[: 2 * MARGIN, 1:]
+    seam = (np.abs(overlap - MARGIN) + 2 * MARGIN * differ).argmin(0)
+    follows = first[1:] > 0
+    begin, stop = np.zeros(len(text), int), np.full(len(text), WINDOW)
+    begin[1:][follows] = seam[follows]
+    stop[:-1][follows] = WINDOW - 2 * MARGIN + seam[follows]
+    window, place = np.nonzero(((labels > 0) & (at >= begin) & (at < stop) & (start + at < end)).T)
+    out[start[window] + place] = labels[place, window]
     return out
 
 

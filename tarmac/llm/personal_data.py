@@ -27,13 +27,19 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCS = 400
 SAMPLE_WINDOWS = 3000
 SAMPLE_CHARS = 128
+#: Characters read of a sampled document, from a place anywhere in its text.
+SAMPLE_TEXT = 4000
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Begins where a run of digits begins: from a later digit, only what an earlier one finds could match.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
+#: An address with its signs spelled out: words joined by "(dot)" or ".", then "(at)", then words again.
+_NAME = r"[^\s@()\[\]]+(\s?[(\[]dot[)\]]\s?[^\s@()\[\]]+)*"
+SPELLED = re.compile(rf"{_NAME}\s?(@|[(\[]at[)\]])\s?{_NAME}")
 
 #: Character classes by first UTF-8 byte: 0 padding, 1 other letters, then white space, marks, capitals, small letters, digits.
 _CLASS = np.ones(256, np.uint8)
@@ -88,7 +94,8 @@ def _value(rng: np.random.Generator, kind: int) -> str:
     pick = lambda *options: options[rng.integers(len(options))]
     if kind == 0:
         name, host, end = word() + pick("", "." + word(), "_" + word(), digits(2)), pick(word(), word() + "-" + word()), pick("com", "org", "net", "de")
-        return pick(f"{name}@{host}.{end}", f"{name} (at) {host} (dot) {end}", f"{name} [at] {host} [dot] {end}", f"{name}(at){host}.{end}",
+        return pick(f"{name}@{host}.{end}", f"{name} (at) {host} (dot) {end}", f"{name} (at) {host} (dot) {pick('co', 'com')} (dot) {pick('uk', 'au')}",
+                    f"{word()} (dot) {word()} (at) {host} (dot) {end}", f"{name} [at] {host} [dot] {end}", f"{name}(at){host}.{end}",
                     f"{name} @ {host}.{end}", f"{name}[at]{host}[dot]{end}")
     if kind == 1:
         return pick(".", ".", " . ", "[.]").join(str(n) for n in rng.integers(0, 256, 4))
@@ -133,7 +140,9 @@ def training_windows(texts: list[str], windows: int, seed: int = 3) -> tuple[np.
 def fit_tagger(documents: DataFrame, sample_docs: int = SAMPLE_DOCS, windows: int = SAMPLE_WINDOWS) -> Tagger:
     """Fit the tagger with up to sample_docs documents, picked by a hash of the id, as surrounding text."""
     ids = [r[0] for r in documents.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs).collect()]
-    rows = documents.where(F.col("doc_id").isin(ids)).select("doc_id", F.substring("text", 1, 4000).alias("text")).orderBy("doc_id", "text").limit(sample_docs).collect()
+    start = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.lit(1), F.length("text") - SAMPLE_TEXT)).cast("int") + 1
+    rows = (documents.where(F.col("doc_id").isin(ids)).select("doc_id", F.substr("text", start, F.lit(SAMPLE_TEXT)).alias("text"))
+            .orderBy("doc_id", "text").limit(sample_docs).collect())
     return fit(*training_windows([r.text for r in rows], windows), CLASSES, len(KINDS) + 1)
 
 
@@ -141,7 +150,7 @@ def likely(kind: int, text: str) -> bool:
     """Whether a tagged span has what every value of its kind has."""
     digits = re.sub("[^0-9]", "", text)
     if kind == 0:
-        return bool(re.fullmatch(r"[^\s@]+\s?(@|[(\[]at[)\]])\s?[^\s@]+(\s?[(\[]dot[)\]]\s?\w+)?", text)) and ("." in text or "dot" in text)
+        return bool(SPELLED.fullmatch(text)) and ("." in text or "dot" in text)
     if kind == 1:
         parts = re.split(r"[^0-9]+", text)
         return len(parts) == 4 and all(part and len(part) <= 3 and int(part) <= 255 for part in parts)
