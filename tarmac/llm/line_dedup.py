@@ -13,6 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.components import stored
 from tarmac.sources import read_table
 
 MIN_CHARS = 40
@@ -42,25 +43,27 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_docs
     shorter than min_chars characters are never dropped. A null or empty text
     is one empty line and becomes empty text. doc_id is expected to be unique
     and not null: rows that share an id count as one document and lose the same
-    positions; rows without an id keep all their lines. Columns named n_lines,
-    n_dropped or _kept in the input are replaced. An empty table gives no rows.
+    positions; rows without an id keep all their lines. Columns named n_lines or
+    n_dropped in the input are replaced. An empty table gives no rows.
+
+    The shared lines are stored first. There are few next to all lines, so that
+    Spark can mostly send them to every task instead of moving the lines.
     """
     lines = _long_lines(documents, min_chars)
-    shared = (lines.groupBy("a", "b").agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("keeper"))
-              .where(F.col("docs") >= min_docs).select("a", "b", "keeper"))
+    shared = stored(lines.groupBy("a", "b").agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("keeper"))
+                    .where(F.col("docs") >= min_docs).select("a", "b", "keeper"), "shared-lines")
     dropped = (lines.join(shared, ["a", "b"]).where(F.col("doc_id") != F.col("keeper"))
-               .groupBy("doc_id").agg(F.collect_set("position").alias("_dropped")))
+               .groupBy("doc_id").agg(F.collect_set("position").alias("dropped")))
     text = F.coalesce("text", F.lit(""))
-    split = F.split(text, "\n", -1)
-    positions = F.sequence(F.lit(0), F.size("_lines") - 1)
-    return (documents.drop("n_lines", "n_dropped", "_dropped", "_lines").join(dropped, "doc_id", "left")
-            .withColumn("_lines", F.when(F.col("_dropped").isNotNull(), split))
-            .withColumns({
-                "n_lines": (F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1).cast("long"),
-                "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"),
-                "text": F.when(F.col("_dropped").isNull(), text).otherwise(F.array_join(
-                    F.transform(F.array_except(positions, "_dropped"), lambda i: F.get("_lines", i)), "\n")),
-            }).select(*[c for c in documents.columns if c not in ("n_lines", "n_dropped", "_dropped", "_lines")], "n_lines", "n_dropped"))
+    rest = F.struct("doc_id", *(F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")))
+    positions = F.sequence(F.lit(0), F.size("lines") - 1)
+    kept = F.array_join(F.transform(F.array_except(positions, "dropped"), lambda i: F.get("lines", i)), "\n")
+    return (documents.select("doc_id", rest.alias("rest"), text.alias("text")).join(dropped, "doc_id", "left")
+            .withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("text", "\n", -1)))
+            .select(*(F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"rest.`{c}`")
+                      for c in documents.columns if c not in ("n_lines", "n_dropped")),
+                    (F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1).cast("long").alias("n_lines"),
+                    F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped")))
 
 
 def shared_line_report(spark: SparkSession, table_dir: str) -> DataFrame:
