@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tarmac.llm.components import stored
 from tarmac.llm.words import Texts, slices
@@ -76,20 +76,40 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3), m
             .drop("_weight", "_most", "_full", "_level"))
 
 
-def _sizes(carried: list[str]):
-    """Rows of doc_id, source and size, with the carried columns."""
+def _sizes(text: str, carried: list[str]):
+    """Rows of the carried columns and size, the words of the text column."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                texts = Texts(part.column("text"))
+            for part in slices(batch, text):
+                texts = Texts(part.column(text))
                 sizes = np.diff(np.searchsorted(texts.word_starts(), texts.bounds)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("source"), pa.array(sizes), *map(part.column, carried)],
-                                                 ["doc_id", "source", "size", *carried])
+                yield pa.RecordBatch.from_arrays([*map(part.column, carried), pa.array(sizes)], [*carried, "size"])
 
     return rows
 
 
+def _measured(rows: DataFrame, text: str, carried: list[str]) -> DataFrame:
+    return rows.mapInArrow(_sizes(text, carried), StructType([*rows.select(carried).schema, StructField("size", LongType())]))
+
+
+def shard_cuts(placed: DataFrame, quotas: DataFrame, max_passes: int, block_words: int) -> DataFrame:
+    """Per shard: whole passes, and where in its seeded order the last, partial pass ends.
+
+    The documents before cut belong to that pass, and those at cut with part of
+    their words. These are several (same) only if they share an id or a text.
+    """
+    units = placed.groupBy("source", "shard", "order").agg(F.sum("size").alias("unit"), F.count("*").alias("same"))
+    shard = Window.partitionBy("source", "shard")
+    up_to = shard.orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
+    laid = units.withColumns({"all": F.sum("unit").over(shard), "before": F.sum("unit").over(up_to) - F.col("unit")})
+    words = F.least(F.col("blocks") * block_words, max_passes * F.col("all"))
+    passes = F.floor(words / F.nullif("all", F.lit(0)))
+    part = words - passes * F.col("all") - F.col("before")
+    return (laid.join(quotas, F.col("source").eqNullSafe(F.col("s")) & (F.col("shard") == F.col("t")))
+            .select("s", "t", passes.alias("passes"), F.col("order").alias("cut"), part.alias("part"), "unit", "same").where("part >= 0 and part < unit"))
+
+
 def mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_passes: int = MAX_PASSES,
         block_words: int = BLOCK_WORDS, seed: int = SEED, whole_rows: bool = False) -> DataFrame:
     """How many words of every document the mix takes; one row per input row.
@@ -97,18 +117,17 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_passes
     Columns: doc_id, size (words of the text), source_size, target (its
     source's), taken (words taken, repeats counted; at most max_passes times
     size). A null or empty text has size 0 and is never taken; a null source is
-    a source of its own. The choice depends on seed, doc_id and the sizes only.
-    Columns other than doc_id, source and text are ignored, and an empty table
-    gives no rows. With whole_rows, the result is instead the rows of documents
-    of which the mix takes words, with all their columns and taken.
+    a source of its own. The choice depends on seed, ids and sizes only; a row
+    without an id goes by its text. Columns other than doc_id, source and text
+    are ignored, and an empty table gives no rows. With whole_rows, the result
+    is instead the rows of documents of which the mix takes words, with all
+    their columns and taken, which replaces a column of that name.
+
+    Only ids and sizes are sorted. Texts are read once more at the end, to be
+    matched with a row per shard.
     """
-    rows, carried = documents.select("doc_id", "source", "text"), []
-    schema = StructType().add("doc_id", "long").add("source", "string").add("size", "long")
-    if whole_rows:
-        rest = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"])
-        rows, carried = documents.select("doc_id", "source", "text", rest.alias("rest")), ["text", "rest"]
-        schema = StructType([*schema, *rows.select(carried).schema])
-    sizes = stored(rows.mapInArrow(_sizes(carried), schema), "sizes")
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    sizes = stored(_measured(documents.select("doc_id", "source", key.alias("key"), "text"), "text", ["doc_id", "source", "key"]), "sizes")
     sources = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs")), weights, max_passes)
     sources = (sources.withColumn("seats", F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block_words).cast("long"))
                .withColumn("all", F.lit(0)))
@@ -117,24 +136,37 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_passes
         F.col("source").alias("s"), "source_size", "target", F.col("blocks").alias("source_blocks"),
         F.ceil(F.col("docs") / SHARD_DOCS).alias("shards")), "targets")
 
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    placed = (sizes.join(sources, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-              .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), "shards")))
+    def place(rows: DataFrame) -> DataFrame:
+        return (rows.join(sources, F.col("source").eqNullSafe(F.col("s"))).drop("s")
+                .withColumns({"shard": F.pmod(F.xxhash64(F.lit(seed + 1), "key"), "shards"), "order": F.xxhash64(F.lit(seed), "key")}))
+
+    placed = place(sizes)
     shards = placed.groupBy("source", "shard", "source_blocks").agg(F.sum("size").cast("double").alias("votes"))
     quotas = apportion(shards, ["source", "source_blocks"], "shard", "votes", "source_blocks").select(
         F.col("source").alias("s"), F.col("shard").alias("t"), "blocks")
-    shard = Window.partitionBy("source", "shard")
-    before = F.sum("size").over(shard.orderBy(order, "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    laid = placed.withColumns({"before": before, "all": F.sum("size").over(shard)})
-    words = F.least(F.col("blocks") * block_words, max_passes * F.col("all"))
-    passes = F.coalesce(F.floor(F.col("words") / F.nullif("all", F.lit(0))), F.lit(0))
-    left = F.col("words") - passes * F.col("all") - F.col("before")
-    taken = (passes * F.col("size") + F.greatest(F.lit(0), F.least("size", left))).cast("long").alias("taken")
-    mixed = (laid.join(quotas, F.col("source").eqNullSafe(F.col("s")) & (F.col("shard") == F.col("t")))
-             .withColumn("words", words).select("doc_id", "size", "source_size", "target", taken, *carried))
-    if whole_rows:
-        return mixed.where("taken > 0").select(*["text" if c == "text" else F.col(f"rest.`{c}`") for c in documents.columns], "taken")
-    return mixed
+    cuts = stored(shard_cuts(placed, quotas, max_passes, block_words), "cuts")
+
+    last = (F.when(F.col("order") < F.col("cut"), F.col("size"))
+            .when(F.col("order") == F.col("cut"), F.greatest(F.lit(0), F.least("size", F.col("part") - F.col("earlier")))).otherwise(0))
+    taken = F.coalesce(F.col("passes") * F.col("size") + last, F.lit(0)).cast("long").alias("taken")
+    several = not cuts.where("same > 1 and part > 0").isEmpty()
+
+    def take(rows: DataFrame) -> DataFrame:
+        rows = rows.join(cuts, F.col("source").eqNullSafe(F.col("s")) & (F.col("shard") == F.col("t")), "left")
+        if not several:
+            return rows.withColumn("earlier", F.lit(0))
+        at_cut = F.coalesce((F.col("order") == F.col("cut")) & (F.col("same") > 1), F.lit(False))
+        earlier = F.sum("size").over(Window.partitionBy("source", "shard").orderBy("size").rowsBetween(Window.unboundedPreceding, -1))
+        return (rows.where(~at_cut).withColumn("earlier", F.lit(0).cast("long"))
+                .union(rows.where(at_cut).withColumn("earlier", F.coalesce(earlier, F.lit(0)))))
+
+    if not whole_rows:
+        return take(placed).select("doc_id", "size", "source_size", "target", taken)
+    # Numbered names, so that no column of documents meets one of the mix's own.
+    names = {c: f"c{k}" for k, c in enumerate(documents.columns)}
+    rows = documents.select(key.alias("key"), F.col("source"), *(F.col(f"`{c}`").alias(name) for c, name in names.items()))
+    mixed = take(place(_measured(rows, names["text"], rows.columns)))
+    return mixed.select(*(F.col(name).alias(c) for c, name in names.items() if c != "taken"), taken).where("taken > 0")
 
 
 def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
