@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tarmac.llm.components import stored
+from tarmac.llm.token_counts import byte_letters
 from tarmac.llm.words import slices
 from tarmac.sources import read_table, scratch_dir
 
@@ -41,8 +42,8 @@ BLOCK_TOKENS = 4096
 WIDTH_PERCENTILE = 95
 #: A file is closed once it holds this many tokens.
 FILE_TOKENS = 1 << 25
-#: Words whose tokens one process keeps, and the longest of them.
-KEPT_WORDS = 400_000
+#: Words whose tokens one process keeps, twice over, and the longest of them.
+KEPT_WORDS = 250_000
 KEPT_CHARS = 40
 MAGIC = b"TOKENS01"
 #: Blocks read at once.
@@ -53,45 +54,56 @@ PLAIN = regex.compile("[\n!-~À-ÖØ-öø-ÿ]+")
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
-def _kept(table: dict[str, bytes], key: str, ids: bytes) -> bytes:
-    """ids, remembered under key unless it is long."""
-    if len(key) <= KEPT_CHARS:
-        if len(table) >= KEPT_WORDS:
-            table.clear()
-        table[key] = ids
-    return ids
+class Remembered(dict):
+    """A table that finds missing values itself and keeps those used lately: the latest and the ones before them."""
 
+    def __init__(self):
+        super().__init__()
+        self.earlier: dict[str, bytes] = {}
 
-class PieceIds(dict):
-    """Token ids of a piece of a word, as little-endian bytes, by piece."""
+    def find(self, key: str) -> bytes:
+        raise NotImplementedError
 
-    def __init__(self, path: str):
-        super().__init__()
-        self.library = Tokenizer.from_file(path)
-        self.library.no_truncation()
-        self.library.no_padding()
-        self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
+    def __missing__(self, key: str) -> bytes:
+        value = self.earlier.get(key)
+        if value is None:
+            value = self.find(key)
+        if len(key) <= KEPT_CHARS:
+            if len(self) >= KEPT_WORDS:
+                self.earlier = self.copy()
+                self.clear()
+            self[key] = value
+        return value
 
-    def encoded(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
-        return _kept(self, piece, self.encoded(piece))
+class PieceIds(Remembered):
+    """Token ids, as little-endian bytes, of the pieces that the vocabulary's library cuts words into."""
 
+    def __init__(self, library: Tokenizer):
+        super().__init__()
+        self.model = library.model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+
+    def find(self, piece: str) -> bytes:
+        letters = piece if piece.isascii() else "".join(self.letters[byte] for byte in piece.encode())
+        return np.array([token.id for token in self.model.tokenize(letters)], "<u4").tobytes()
 
-class WordIds(dict):
+
+class WordIds(Remembered):
     """Token ids of the text between two spaces; the vocabulary never joins text across a space."""
 
     def __init__(self, path: str):
         super().__init__()
-        self.pieces = PieceIds(path)
+        self.library = Tokenizer.from_file(path)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        self.pieces = PieceIds(self.library)
 
-    def __missing__(self, word: str) -> bytes:
-        if PLAIN.fullmatch(word) and not any(token in word for token in self.pieces.special):
-            ids = b"".join(map(self.pieces.__getitem__, PIECES.findall(word.lower())))
-        else:
-            ids = self.pieces.encoded(word)
-        return _kept(self, word, ids)
+    def find(self, word: str) -> bytes:
+        if PLAIN.fullmatch(word) and not any(token in word for token in self.special):
+            return b"".join(map(self.pieces.__getitem__, PIECES.findall(word.lower())))
+        return np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
@@ -293,7 +305,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [file.doc_ids, pa.array(found[:, 0] + start), pa.array(found[:, 1]), pa.array(found[:, 2])], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return files.repartition(max(1, files.count()), "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def tokenized_documents(spark: SparkSession, table_dir: str) -> DataFrame:
