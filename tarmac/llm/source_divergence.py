@@ -27,10 +27,11 @@ from tarmac.sources import read_table
 MIN_DOCS = 3
 TOP_TERMS = 200
 WHOLE = 1_000_000_000
-#: Terms that a task counts before it hands the counts on.
-HELD_TERMS = 200_000
-#: Cells that one task compares, about, and counts that it lays out at once.
-PART_CELLS = 20_000
+#: Terms that a task counts before it hands the counts on, by source.
+HELD_TERMS = 800_000
+DOCUMENT = 1 << 40
+#: Counts that one task compares, about, and that it lays out at once.
+PART_COUNTS = 200_000
 TILE_COUNTS = 1 << 20
 
 #: ASCII letters in lower case and all bytes of other characters; anything else separates terms.
@@ -40,34 +41,64 @@ COUNTS = "lang string, source string, term string, n long, docs long"
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of every term per language and source; a null term shows that the group exists."""
-    held: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+    """Occurrences and documents of every term per language and source; an empty term shows that the group exists."""
+    # Both counts of a term in one number: documents in the upper bits.
+    held: dict[tuple[str, str], dict[bytes, int]] = {}
 
     def counted() -> Iterator[pa.RecordBatch]:
-        for (lang, source), (n, docs) in held.items():
-            size = len(n) + 1
+        for (lang, source), counts in held.items():
+            both = np.fromiter(counts.values(), np.int64, len(counts))
+            text = lambda value: pa.array([value], pa.string()).take(pa.array(np.zeros(len(both) + 1, np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * size, pa.string()), pa.array([source] * size, pa.string()),
-                 pa.array([None, *(term.decode() for term in n)], pa.string()), pa.array([0, *n.values()], pa.int64()),
-                 pa.array([0, *(docs[term] for term in n)], pa.int64())], [c.split()[0] for c in COUNTS.split(", ")])
+                [text(lang), text(source), pa.array([b"", *counts], pa.binary()).cast(pa.string()),
+                 pa.array(np.append(0, both % DOCUMENT)), pa.array(np.append(0, both // DOCUMENT))], [c.split()[0] for c in COUNTS.split(", ")])
         held.clear()
 
     for batch in batches:
         for part in slices(batch):
             for text, lang, source in zip(*(part.column(c).to_pylist() for c in ("text", "lang", "source"))):
-                terms = Counter((text or "").encode().translate(_LETTERS).split())
-                n, docs = held.setdefault((lang or "", source or ""), (Counter(), Counter()))
-                n.update(terms)
-                docs.update(terms.keys())
-            if sum(len(n) for n, _ in held.values()) > HELD_TERMS:
+                counts = held.setdefault((lang or "", source or ""), {})
+                known = counts.get
+                for term, n in Counter((text or "").encode().translate(_LETTERS).split()).items():
+                    counts[term] = known(term, 0) + n + DOCUMENT
+            if sum(map(len, held.values())) > HELD_TERMS:
                 yield from counted()
     yield from counted()
 
 
+def _merged_counts(min_docs: int):
+    """Sums of counts sorted by key, a hash of language and term, for terms in enough documents of their language."""
+
+    def merge(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        sums = [("n", "sum"), ("docs", "sum")]
+        own = rows.group_by(["lang", "term", "source"], use_threads=False).aggregate(sums).rename_columns(["lang", "term", "source", "n", "docs"])
+        whole = own.group_by(["lang", "term"], use_threads=False).aggregate(sums).rename_columns(["lang", "term", "of_lang", "all_docs"])
+        whole = whole.filter(pc.or_(pc.equal(whole.column("term"), ""), pc.greater_equal(whole.column("all_docs"), min_docs)))
+        found = own.join(whole, ["lang", "term"], join_type="inner", use_threads=False)
+        yield from found.select(["lang", "source", "term", "n", "of_lang"]).to_batches()
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            keys = batch.column("key").to_numpy()
+            # Rows with the batch's last key may go on in the next one.
+            cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+            if cut or waiting and len(keys) and waiting[-1].column("key")[-1].as_py() != keys[-1]:
+                yield from merge(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
+                waiting = []
+            if len(keys):
+                waiting.append(batch.slice(cut))
+        if waiting:
+            yield from merge(pa.Table.from_batches(waiting))
+
+    return merged
+
+
 def share(count: Column, total: Column, terms: Column) -> Column:
     """A term's smoothed share of its group, in parts of WHOLE, from 1; null if the language has no terms."""
-    parts = (count + 1).cast("decimal(20,0)") * F.lit(WHOLE).cast("decimal(10,0)")
-    return F.lit(1) + F.call_function("div", parts, F.nullif(total + terms, F.lit(0)).cast("decimal(20,0)"))
+    whole = F.nullif(total + terms, F.lit(0))
+    wide = F.call_function("div", (count + 1).cast("decimal(20,0)") * F.lit(WHOLE).cast("decimal(10,0)"), whole.cast("decimal(20,0)"))
+    return F.lit(1) + F.when(count < (1 << 63) // WHOLE - 1, F.call_function("div", (count + 1) * WHOLE, whole)).otherwise(wide)
 
 
 def divergence(p: Column, q: Column) -> Column:
@@ -85,48 +116,47 @@ def _top_terms(terms: DataFrame, groups: DataFrame, top: int) -> DataFrame:
     values = cells.groupBy("lang", "source", "value").agg(F.sum("size").alias("size"))
     higher = Window.partitionBy("lang", "source").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
     values = values.withColumn("before", F.coalesce(F.sum("size").over(higher), F.lit(0))).where(F.col("before") < top).drop("size")
-    cells = cells.join(values, ["lang", "source", "value"]).select("lang", "source", "n", "of_lang", "value", "before")
+    cells = stored(cells.join(values, ["lang", "source", "value"]).select("lang", "source", "n", "of_lang", "value", "before"), "top-cells")
     place = F.row_number().over(Window.partitionBy("lang", "source", "value").orderBy("term"))
     return (terms.join(cells, ["lang", "source", "n", "of_lang"]).withColumn("place", place).where(F.col("place") <= top)
             .withColumn("rank", (F.col("before") + F.col("place")).cast("int")).where(F.col("rank") <= top)
             .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value", "rank"))
 
 
-def _summed_divergence(cells: pa.Table, sources: pa.Table) -> pa.Table:
-    """For some cells of a language: the divergence of each source from each other, summed over their terms."""
-    names = sources.column("source").to_pylist()
-    total, terms = sources.column("total").to_numpy(), sources.column("terms").to_numpy()
-    place = {name: k for k, name in enumerate(names)}
+def _summed_divergence(terms: pa.Table, sources: pa.Table) -> pa.Table:
+    """For some terms of a language: the divergence of each source from each other, summed over the terms."""
+    names = sources.column("source")
+    total, kept = sources.column("total").to_numpy(), sources.column("terms").to_numpy()
     sums = np.zeros((len(names), len(names)), np.int64)
-    tile = max(1, TILE_COUNTS // max(1, len(names)))
-    for start in range(0, cells.num_rows, tile):
-        part = cells.slice(start, tile)
-        held = part.column("held").combine_chunks()
-        counts = np.zeros((part.num_rows, len(names)), np.int64)
-        rows = np.repeat(np.arange(part.num_rows), pc.list_value_length(held).to_numpy())
-        counts[rows, [place[name] for name in held.flatten().field("source").to_pylist()]] = held.flatten().field("n").to_numpy()
-        # Python's integers where a product could exceed 64 bits.
-        exact = counts if counts.max(initial=0) < (1 << 63) // WHOLE - 1 else counts.astype(object)
-        shares = (1 + WHOLE * (exact + 1) // (total + terms)).astype(np.int64)
-        size = part.column("size").to_numpy()
-        for k in range(len(names)):
-            sums[k] += size @ ((shares[:, k: k + 1] - shares) ** 2 // shares)
+    if terms.num_rows:
+        row = terms.column("term").combine_chunks().dictionary_encode().indices.to_numpy()
+        column, n = pc.index_in(terms.column("source"), names.combine_chunks()).to_numpy(), terms.column("n").to_numpy()
+        tile = max(1, TILE_COUNTS // len(names))
+        for start in range(0, row.max() + 1, tile):
+            here = (row >= start) & (row < start + tile)
+            counts = np.zeros((min(tile, row.max() + 1 - start), len(names)), np.int64)
+            counts[row[here] - start, column[here]] = n[here]
+            # Python's integers where a product could exceed 64 bits.
+            exact = counts if counts.max() < (1 << 63) // WHOLE - 1 else counts.astype(object)
+            shares = (1 + WHOLE * (exact + 1) // (total + kept)).astype(np.uint64)
+            for k in range(len(names)):
+                apart = shares - shares[:, k: k + 1]
+                sums[k] += (apart * apart // shares).sum(0).astype(np.int64)
+    names, lang = names.to_pylist(), sources.column("lang").to_pylist()[:1]
     pairs = [(a, b) for a in range(len(names)) for b in range(len(names)) if a != b]
-    lang = pa.array([sources.column("lang")[0].as_py()] * len(pairs), pa.string()) if names else pa.array([], pa.string())
-    return pa.table([lang, pa.array([names[a] for a, _ in pairs], pa.string()), pa.array([names[b] for _, b in pairs], pa.string()),
-                     pa.array([int(sums[pair]) for pair in pairs], pa.int64())], ["lang", "source", "item", "value"])
+    return pa.table([pa.array(lang * len(pairs), pa.string()), pa.array([names[a] for a, _ in pairs], pa.string()),
+                     pa.array([names[b] for _, b in pairs], pa.string()), pa.array([int(sums[pair]) for pair in pairs], pa.int64())],
+                    ["lang", "source", "item", "value"])
 
 
-def _source_pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
+def _source_pairs(terms: DataFrame, groups: DataFrame) -> DataFrame:
     """The summed divergence of each source from each other source of its language.
 
-    Terms with equal counts in every source form one cell. The cells of a
-    language are dealt to as many tasks as their number needs, and each task gets
-    the language's sources; there are few, as the result has a row per pair.
+    A language's terms are dealt to as many tasks as their number needs, and each
+    task gets the language's sources; there are few, as the result has a row per pair.
     """
-    cells = stored(kept.groupBy("lang", "held").agg(F.count("*").alias("size")), "cells")
-    parts = 1 + cells.count() // PART_CELLS
-    dealt = cells.withColumn("part", F.pmod(F.xxhash64("held"), F.lit(parts))).groupBy("lang", "part")
+    parts = 1 + terms.count() // PART_COUNTS
+    dealt = terms.select("lang", F.pmod(F.xxhash64("term"), F.lit(parts)).alias("part"), "term", "source", "n").groupBy("lang", "part")
     sources = groups.toDF(*groups.columns).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
     values = (dealt.cogroup(sources.groupBy("lang", "part")).applyInArrow(_summed_divergence, "lang string, source string, item string, value long")
               .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
@@ -146,19 +176,17 @@ def divergence_report(documents: DataFrame, min_docs: int = MIN_DOCS, top: int =
     in UTF-8 order. Sources without terms still take part in pairs. Columns
     other than text, lang and source are ignored; an empty table gives no rows.
     """
-    counts = (documents.select("text", "lang", "source").mapInArrow(_term_counts, COUNTS)
-              .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    by_term = stored(counts.groupBy("lang", "term").agg(
-        F.sort_array(F.collect_list(F.struct("source", "n"))).alias("held"), F.sum("n").alias("of_lang"), F.sum("docs").alias("docs"))
-        .where(F.col("term").isNull() | (F.col("docs") >= min_docs)).drop("docs"), "terms")
-    kept = by_term.where("term is not null")
-    terms = kept.select("lang", "term", "of_lang", F.inline("held"))
-    languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("of_lang").alias("lang_total"))
+    # Most terms are rare and go once the counts of all tasks meet.
+    counts = documents.select("text", "lang", "source").mapInArrow(_term_counts, COUNTS).withColumn("key", F.xxhash64("lang", "term"))
+    found = stored(counts.repartition("key").sortWithinPartitions("key")
+                   .mapInArrow(_merged_counts(min_docs), "lang string, source string, term string, n long, of_lang long"), "terms")
+    terms = found.where("term <> ''")
     totals = terms.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = stored(by_term.where("term is null").select("lang", F.inline("held")).drop("n")
-                    .join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
+    languages = (terms.groupBy("lang", "term").agg(F.first("of_lang").alias("n"))
+                 .groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total")))
+    groups = stored(found.where("term = ''").select("lang", "source").join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
                     .na.fill(0, ["total", "terms", "lang_total"]), "groups")
-    return _source_pairs(kept, groups).union(_top_terms(terms, groups, top))
+    return _source_pairs(terms, groups).union(_top_terms(terms, groups, top))
 
 
 def source_divergence(spark: SparkSession, table_dir: str) -> DataFrame:
