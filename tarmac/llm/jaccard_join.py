@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.components import connected_components, stored
+from tarmac.llm.components import connected_components, discard, stored
 from tarmac.llm.words import Texts, shingles, slices
 from tarmac.sources import read_table
 
@@ -184,6 +184,7 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     left out. Columns other than doc_id and text are ignored. An empty table
     gives no rows.
     """
+    passing: list[str] = []
     documents = documents.where("doc_id is not null").select("doc_id", "text")
     profiles = stored(documents.mapInArrow(_shingle_rows(shingle_words, percent, False),
                                            "doc_id long, n long, tokens array<long>, f long, g long"), "profiles")
@@ -191,14 +192,15 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
 
     # Documents that share enough of their prefix with others; of copies, the first.
     prefixes = profiles.select("doc_id", "n", F.explode("tokens").alias("token"))
-    frequent = stored(prefixes.groupBy("token").agg(F.count("*").alias("count")).where("count > 1"), "shared")
+    frequent = stored(prefixes.groupBy("token").agg(F.count("*").alias("count")).where("count > 1"), "shared", passing)
     extra = F.greatest(F.lit(1), F.floor(F.col("n") * EXTRA))
     # A linked partner may be smaller, so its prefix may end earlier and hold fewer common shingles.
     enough = F.greatest(F.lit(1), F.floor(F.col("n") * EXTRA * percent / 100))
     able = prefixes.join(frequent, "token").groupBy("doc_id", "n").agg(F.count("*").alias("common")).where(F.col("common") >= enough)
-    able = able.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id")
+    # Stored, so that Spark knows how few ids there are and can leave the texts where they lie.
+    able = stored(able.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id"), "able", passing)
     sets = stored(documents.join(able, "doc_id", "left_semi")
-                  .mapInArrow(_shingle_rows(shingle_words, percent, True), "doc_id long, n long, tokens array<long>, bitmap binary"), "sets")
+                  .mapInArrow(_shingle_rows(shingle_words, percent, True), "doc_id long, n long, tokens array<long>, bitmap binary"), "sets", passing)
 
     # Index entries, with the entries of equal members taken once.
     prefix = F.slice("tokens", 1, (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 + extra).cast("int"))
@@ -214,15 +216,15 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
                      *(pa.array([f[k] for f in found], pa.int64()) for k in range(3))], ["doc_id", "alone", "level", "x", "y"])
 
     index = stored(held.mapInArrow(entries, "doc_id long, alone long, level long, x long, y long")
-                   .select("doc_id", "alone", F.xxhash64("level", "x", "y").alias("entry")), "index")
+                   .select("doc_id", "alone", F.xxhash64("level", "x", "y").alias("entry")), "index", passing)
     members = index.groupBy("entry").agg(F.count("*").alias("size"), F.min(F.struct("alone", "doc_id"))["doc_id"].alias("centre"),
                                          F.bit_xor(F.xxhash64("doc_id")).alias("f"), F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).alias("g"))
     lists = members.where("size > 1").groupBy("size", "f", "g").agg(F.min(F.struct("entry", "centre")).alias("e")).select("e.*", "size")
-    index = stored(index.join(lists, "entry").select("entry", "size", "centre", "doc_id"), "entries")
+    index = stored(index.join(lists, "entry").select("entry", "size", "centre", "doc_id"), "entries", passing)
 
     # First everyone with the central document, then what is still apart, in blocks.
     a, b = F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")
-    links = stored(_linked(index.where("doc_id <> centre").select(a, b).distinct(), sets, percent), "linked")
+    links = stored(_linked(index.where("doc_id <> centre").select(a, b).distinct(), sets, percent), "linked", passing)
     roots = connected_components(links).toDF("doc_id", "root")
     placed = index.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     main = (placed.groupBy("entry", "root").agg(F.count("*").alias("of_root"))
@@ -246,6 +248,7 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     links = links.union(_linked(pairs, sets, percent))
 
     roots = connected_components(links).toDF("first", "root")
+    discard(roots.sparkSession, passing)
     groups = copies.join(roots, "first", "left").withColumn("root", F.coalesce("root", "first"))
     smallest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = groups.join(smallest, "root").select("n", "f", "g", "component_id")
