@@ -6,8 +6,10 @@ symbols, capitals, digits, repeated words and so on), neighbouring labels
 influence each other, and Viterbi decoding finds the likeliest labelling. A
 document stays when enough of its words lie in content lines.
 
-The field is fitted on a bounded sample of documents with a quality label;
-every line of such a document carries the document's label.
+The field is fitted on a bounded sample of documents with a quality label. The
+lines of bad documents are boilerplate, those of good ones content. Good
+documents also take part between menus and notices, as they stand on web pages,
+so that the field learns where content begins and ends.
 """
 
 from __future__ import annotations
@@ -40,8 +42,13 @@ MAX_REPEAT_PERCENT = 50
 CONTENT_SHARE = 0.5
 #: Labelled documents that the labeller is fitted on, at most.
 SAMPLE_DOCS = 1000
-#: Lines of a document that take part in the fit, at most.
+#: Lines of a document that take part in the fit, at most: a run from anywhere in its text.
 SAMPLE_LINES = 24
+#: Lines around an article, made up after common web pages, and how many of them stand on either side, at most.
+FURNITURE = """Home|Menu|Search|Log in|Sign up|About us|Contact|News|Sport|Weather|Archive|Next page|Previous|Read more|Share|Print|Back to top
+Related articles|Comments (12)|Leave a reply|Follow us|Subscribe to our newsletter|Accept all cookies|Privacy policy|Terms of use|Imprint
+Home > News > Local|Home / About / Team|All rights reserved|Copyright 2031|Posted by admin|3 min read|Tags: city, river|Advertisement""".replace("\n", "|").split("|")
+FURNITURE_LINES = 8
 EDGES = (0.02, 0.1, 0.3)
 
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -108,8 +115,20 @@ def decode(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return np.array(labels[::-1])
 
 
+def between_furniture(documents: list[tuple[np.ndarray, int]], seed: int = 4) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The good documents once more, each between some lines that belong to a page and not to its article."""
+    rng = np.random.default_rng(seed)
+    furniture, _, _ = line_features(Texts(pa.array(FURNITURE)))
+    out = []
+    for features, label in documents:
+        if label:
+            before, after = (furniture[rng.integers(0, len(furniture), rng.integers(1, FURNITURE_LINES + 1))] for _ in range(2))
+            out.append((np.concatenate([before, features, after]), np.repeat([0, 1, 0], [len(before), len(features), len(after)])))
+    return out
+
+
 def fit_line_model(documents: list[tuple[np.ndarray, int]], steps: int = 100, rate: float = 0.1) -> LineModel:
-    """Maximise the likelihood of labelled line sequences: (features, label of all lines) each.
+    """Maximise the likelihood of labelled line sequences, given as (features, label of all lines) per document.
 
     Without documents of both labels, every line counts as content.
     """
@@ -118,12 +137,14 @@ def fit_line_model(documents: list[tuple[np.ndarray, int]], steps: int = 100, ra
         weights = np.zeros((n_features, 2))
         weights[0, 1] = 1
         return LineModel(weights, np.zeros((2, 2)))
+    documents = documents + between_furniture(documents)
     longest = max(len(x) for x, _ in documents)
     x = np.zeros((longest, len(documents), n_features))
     real = np.zeros((longest, len(documents), 1))
     gold = np.zeros((longest, len(documents), 2))
     for i, (features, label) in enumerate(documents):
-        x[: len(features), i], real[: len(features), i], gold[: len(features), i, label] = features, 1, 1
+        x[: len(features), i], real[: len(features), i] = features, 1
+        gold[np.arange(len(features)), i, label] = 1
     lines = real.sum()
     gold_moves = np.einsum("tni,tnj->ij", gold[:-1], gold[1:])
     parameters = [np.zeros((n_features, 2)), np.zeros((2, 2))]
@@ -162,7 +183,10 @@ def labelled_lines(documents: DataFrame, labels: DataFrame, sample_docs: int = S
         for batch in batches:
             for part in slices(batch):
                 x, _, bounds = line_features(Texts(part.column("text")))
-                rows = [x[a: min(b, a + SAMPLE_LINES)].astype(np.uint8).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                # Where the run starts follows from the id.
+                starts = [a + doc_id * 7919 % max(1, b - a - SAMPLE_LINES + 1)
+                          for doc_id, a, b in zip(part.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist())]
+                rows = [x[a: min(b, a + SAMPLE_LINES)].astype(np.uint8).tobytes() for a, b in zip(starts, bounds[1:])]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "lines"])
 
     rows = (documents.where(F.col("doc_id").isin(list(quality))).select("doc_id", "text")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ WHOLE = 1_000_000_000
 #: Terms that a task counts before it hands the counts on, by source.
 HELD_TERMS = 800_000
 DOCUMENT = 1 << 40
+#: Text whose terms share a bucket, about.
+BUCKET_BYTES = 1 << 20
 #: Counts that one task compares, about, and that it lays out at once.
 PART_COUNTS = 200_000
 TILE_COUNTS = 1 << 20
@@ -37,41 +40,57 @@ TILE_COUNTS = 1 << 20
 #: ASCII letters in lower case and all bytes of other characters; anything else separates terms.
 _LETTERS = bytes(b | 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
-COUNTS = "lang string, source string, term string, n long, docs long"
+COUNTS = "bucket long, lang string, source string, terms array<string>, n array<long>, docs array<long>"
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of every term per language and source; an empty term shows that the group exists."""
-    # Both counts of a term in one number: documents in the upper bits.
-    held: dict[tuple[str, str], dict[bytes, int]] = {}
+def _term_counts(buckets: int):
+    """Occurrences and documents of every term per language and source, as one row of lists per bucket of terms.
 
-    def counted() -> Iterator[pa.RecordBatch]:
-        for (lang, source), counts in held.items():
-            both = np.fromiter(counts.values(), np.int64, len(counts))
-            text = lambda value: pa.array([value], pa.string()).take(pa.array(np.zeros(len(both) + 1, np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [text(lang), text(source), pa.array([b"", *counts], pa.binary()).cast(pa.string()),
-                 pa.array(np.append(0, both % DOCUMENT)), pa.array(np.append(0, both // DOCUMENT))], [c.split()[0] for c in COUNTS.split(", ")])
-        held.clear()
+    An empty term shows that a group exists.
+    """
+
+    def rows(lang: str, source: str, counts: dict[bytes, int]) -> pa.RecordBatch:
+        counts[b""] = 0
+        both = np.fromiter(counts.values(), np.int64, len(counts))
+        bucket = np.fromiter(map(crc32, counts), np.int64, len(counts)) % buckets
+        order = np.argsort(bucket, kind="stable")
+        found, first = np.unique(bucket[order], return_index=True)
+        ends = pa.array(np.append(first, len(order)).astype(np.int32))
+        terms = pa.array(list(counts), pa.binary()).cast(pa.string()).take(pa.array(order))
+        lists = [pa.ListArray.from_arrays(ends, values) for values in (terms, pa.array(both[order] % DOCUMENT), pa.array(both[order] // DOCUMENT))]
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array([lang] * len(found), pa.string()), pa.array([source] * len(found), pa.string()), *lists],
+                                          [c.split()[0] for c in COUNTS.split(", ")])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Both counts of a term in one number: documents in the upper bits.
+        held: dict[tuple[str, str], dict[bytes, int]] = {}
+        for batch in batches:
+            for part in slices(batch):
+                for text, lang, source in zip(*(part.column(c).to_pylist() for c in ("text", "lang", "source"))):
+                    counts = held.setdefault((lang or "", source or ""), {})
+                    known = counts.get
+                    for term, n in Counter((text or "").encode().translate(_LETTERS).split()).items():
+                        counts[term] = known(term, 0) + n + DOCUMENT
+                if sum(map(len, held.values())) > HELD_TERMS:
+                    yield from (rows(*group, counts) for group, counts in held.items())
+                    held.clear()
+        yield from (rows(*group, counts) for group, counts in held.items())
 
-    for batch in batches:
-        for part in slices(batch):
-            for text, lang, source in zip(*(part.column(c).to_pylist() for c in ("text", "lang", "source"))):
-                counts = held.setdefault((lang or "", source or ""), {})
-                known = counts.get
-                for term, n in Counter((text or "").encode().translate(_LETTERS).split()).items():
-                    counts[term] = known(term, 0) + n + DOCUMENT
-            if sum(map(len, held.values())) > HELD_TERMS:
-                yield from counted()
-    yield from counted()
+    return count
 
 
 def _merged_counts(min_docs: int):
-    """Sums of counts sorted by key, a hash of language and term, for terms in enough documents of their language."""
+    """Sums of the counts, which come sorted by bucket, for terms in enough documents of their language."""
+
+    def laid_out(batch: pa.RecordBatch) -> pa.Table:
+        rows = pa.array(np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column("terms")).to_numpy()))
+        return pa.table([batch.column("lang").take(rows), batch.column("source").take(rows), *(batch.column(c).flatten() for c in ("terms", "n", "docs"))],
+                        ["lang", "source", "term", "n", "docs"])
 
-    def merge(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    def merge(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = [("n", "sum"), ("docs", "sum")]
-        own = rows.group_by(["lang", "term", "source"], use_threads=False).aggregate(sums).rename_columns(["lang", "term", "source", "n", "docs"])
+        own = pa.concat_tables(map(laid_out, batches)).group_by(["lang", "term", "source"], use_threads=False).aggregate(sums)
+        own = own.rename_columns(["lang", "term", "source", "n", "docs"])
         whole = own.group_by(["lang", "term"], use_threads=False).aggregate(sums).rename_columns(["lang", "term", "of_lang", "all_docs"])
         whole = whole.filter(pc.or_(pc.equal(whole.column("term"), ""), pc.greater_equal(whole.column("all_docs"), min_docs)))
         found = own.join(whole, ["lang", "term"], join_type="inner", use_threads=False)
@@ -80,16 +99,17 @@ def _merged_counts(min_docs: int):
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            keys = batch.column("key").to_numpy()
-            # Rows with the batch's last key may go on in the next one.
-            cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            if cut or waiting and len(keys) and waiting[-1].column("key")[-1].as_py() != keys[-1]:
-                yield from merge(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
+            if not batch.num_rows:
+                continue
+            buckets = batch.column("bucket").to_numpy()
+            # The batch's last bucket may go on in the next one.
+            cut = int(np.searchsorted(buckets, buckets[-1]))
+            if cut or waiting and waiting[-1].column("bucket")[-1].as_py() != buckets[-1]:
+                yield from merge([*waiting, batch.slice(0, cut)])
                 waiting = []
-            if len(keys):
-                waiting.append(batch.slice(cut))
+            waiting.append(batch.slice(cut))
         if waiting:
-            yield from merge(pa.Table.from_batches(waiting))
+            yield from merge(waiting)
 
     return merged
 
@@ -176,9 +196,10 @@ def divergence_report(documents: DataFrame, min_docs: int = MIN_DOCS, top: int =
     in UTF-8 order. Sources without terms still take part in pairs. Columns
     other than text, lang and source are ignored; an empty table gives no rows.
     """
-    # Most terms are rare and go once the counts of all tasks meet.
-    counts = documents.select("text", "lang", "source").mapInArrow(_term_counts, COUNTS).withColumn("key", F.xxhash64("lang", "term"))
-    found = stored(counts.repartition("key").sortWithinPartitions("key")
+    # Most terms are rare and go once the counts of all tasks meet. Until then, counts travel in lists, a bucket of terms at a time.
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counts = documents.select("text", "lang", "source").mapInArrow(_term_counts(1 + size // BUCKET_BYTES), COUNTS)
+    found = stored(counts.repartition("bucket").sortWithinPartitions("bucket")
                    .mapInArrow(_merged_counts(min_docs), "lang string, source string, term string, n long, of_lang long"), "terms")
     terms = found.where("term <> ''")
     totals = terms.groupBy("lang", "source").agg(F.sum("n").alias("total"))

@@ -59,6 +59,19 @@ def test_line_labels_separate_held_out_documents():
         assert (labels == k % 2).all()
 
 
+def test_an_article_between_menus_gets_both_labels(spark):
+    rng = random.Random(2)
+    sentence = lambda: " ".join(rng.choice(["tree", "house", "river", "stone", "walks", "under"]) for _ in range(14)).capitalize() + "."
+    junk = lambda: " ".join(rng.choice(["###", "$$$", "WIN", "!!!", "free"]) for _ in range(9))
+    features = lambda line: line_quality.line_features(Texts(pa.array(["\n".join(line() for _ in range(8))])))[0]
+    model = line_quality.fit_line_model([(features((junk, sentence)[k % 2]), k % 2) for k in range(60)])
+    menu = ["Start", "Our shop", "Opening times", "Jobs", "Help"]  # made-up lines that the fit has not seen
+    texts = ["\n".join([*menu, *(sentence() for _ in range(6)), *menu]), "\n".join(sentence() for _ in range(9)), "\n".join(junk() for _ in range(9))]
+    page, good, bad = line_quality.judge_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    assert 6 * 14 <= page.content_words < page.n_words and page.kept
+    assert good.content_words == good.n_words and good.kept and bad.content_words == 0 and not bad.kept
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     rng = np.random.default_rng(4)
     for _ in range(20):
