@@ -47,6 +47,9 @@ TYPED_TEXT_COLUMNS = ["UniqueCarrier", "TailNum", "Origin", "Dest", "Cancellatio
 # Tail numbers that stand for no aircraft.
 NO_AIRCRAFT = ["000000", "UNKNOW"]
 
+# Lines equal in these columns report the same flight.
+FLIGHT_KEY = ["Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "Dest"]
+
 LABEL = "ArrDelay"
 CANCELLED = "Cancelled"
 

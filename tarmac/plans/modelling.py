@@ -140,6 +140,12 @@ def backtest_delay_models(spark: SparkSession, table_dir: str) -> DataFrame:
     return monthly.backtest_delay_models(_monthly_rows(spark, table_dir))
 
 
+def promote_delay_model(spark: SparkSession, table_dir: str, model_root: str | None = None) -> DataFrame:
+    """Retrain the linear model month by month and keep the better one under ``model_root``; one row per decision."""
+    root = model_root or scratch_dir(spark, "models")
+    return monthly.promote_delay_model(_monthly_rows(spark, table_dir), f"{root}/{training.MODEL_FOLDERS[1]}")
+
+
 def feature_drift_by_month(spark: SparkSession, table_dir: str) -> DataFrame:
     """How far each month's features and delays are distributed from those of all earlier months."""
     return monthly.feature_drift(_monthly_rows(spark, table_dir))

@@ -1,4 +1,4 @@
-"""Reference SQL, written independently for DuckDB, for the jobs that link flights or compare months.
+"""Reference SQL, written independently for DuckDB, for the jobs that link flights, merge their lines or compare months.
 
 The statements take the plain way: pairs of flights by a range condition, every
 taxiing minute and every inherited minute as a row of its own.
@@ -6,7 +6,9 @@ taxiing minute and every inherited minute as a row of its own.
 
 from __future__ import annotations
 
-from tarmac.flights import KEPT_RAW_COLUMNS, LABEL, MODEL_FEATURES, NO_AIRCRAFT
+from tarmac.flights import (
+    FLIGHT_COLUMNS, FLIGHT_KEY, KEPT_RAW_COLUMNS, LABEL, MODEL_FEATURES, NO_AIRCRAFT, TYPED_TEXT_COLUMNS,
+)
 from tarmac.plans.reference_sql import EXPLORATION_CTE, _int, _q, _ts
 
 _NAMED = "TailNum NOT IN (" + ", ".join(f"'{name}'" for name in NO_AIRCRAFT) + ")"
@@ -93,3 +95,15 @@ shares AS (
 SELECT CAST(place // 12 AS INTEGER) AS Year, CAST(place % 12 + 1 AS INTEGER) AS Month, column_name, CAST(n_earlier AS BIGINT) AS n_earlier,
        CAST(n_month AS BIGINT) AS n_month, max(abs(earlier_up_to / n_earlier - own_up_to / n_month)) AS distance
 FROM shares WHERE n_earlier > 0 AND n_month > 0 GROUP BY ALL"""
+
+
+_CARRIER = "translate(trim(UniqueCarrier, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+_REST = [c for c in FLIGHT_COLUMNS if c not in FLIGHT_KEY]
+
+FLIGHT_VERSIONS_SQL = "WITH known AS (SELECT loaded_at, " + ", ".join(
+    f"nullif({_CARRIER if c == 'UniqueCarrier' else c}, 'NA') AS {c}" if c in TYPED_TEXT_COLUMNS else f"{_int(c)} AS {_q(c)}"
+    for c in FLIGHT_COLUMNS) + " FROM ontime_raw)\nSELECT " + ", ".join(
+    _q(c) if c in FLIGHT_KEY else f"first({_q(c)} ORDER BY loaded_at DESC NULLS LAST, {_q(c)} DESC) FILTER ({_q(c)} IS NOT NULL) AS {_q(c)}"
+    for c in FLIGHT_COLUMNS) + ", count(*) AS n_lines, concat_ws(',', " + ", ".join(
+    f"CASE WHEN count(DISTINCT {_q(c)}) > 1 THEN '{c}' END" for c in _REST) + ") AS changed_columns\nFROM known WHERE " + " AND ".join(
+    f"{_q(c)} IS NOT NULL" for c in FLIGHT_KEY) + "\nGROUP BY " + ", ".join(map(_q, FLIGHT_KEY))

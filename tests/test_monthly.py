@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from tarmac.flights import KEPT_RAW_COLUMNS, raw_text_schema
 from tarmac.models import monthly
@@ -48,6 +49,28 @@ def test_a_fit_that_is_not_unique_has_no_error(spark):
     assert first.fit() is None and second.rmse(first.fit()) is None
 
 
+def test_only_a_better_model_is_promoted(spark, tmp_path):
+    draw = random.Random(4)
+    rows = []
+    for month, effect in enumerate([1, 1, 3, 3, 9, 1], 1):  # what a minute of departure delay adds to the arrival's, by month
+        for _ in range(60 * month):
+            x = [draw.randint(-10, 90), draw.randint(1, 30), draw.randint(0, 2400), draw.randint(0, 2359)]
+            rows.append((2031, month, *x, effect * x[0] + draw.randint(-5, 5)))
+    table = spark.createDataFrame(rows, MODEL)
+    found = monthly.promote_delay_model(table, str(tmp_path)).orderBy("Month").collect()
+    assert [r.Month for r in found] == [3, 4, 5, 6] and [r.new_n_train for r in found] == [180, 360, 600, 900]
+    assert all(r.promoted == (r.new_rmse < r.saved_rmse) for r in found) and {r.promoted for r in found} == {True, False}
+    for before, after in zip(found, found[1:]):
+        assert after.saved_n_train == (before.new_n_train if before.promoted else before.saved_n_train)
+    months = monthly.monthly_moments(table, ["DepDelay", "TaxiOut", "DepTime", "CRSArrTime", "ArrDelay"])
+    errors = {month: own.rmse(earlier.fit()) for month, earlier, own in monthly.walk_forward(months)}
+    assert all(r.new_rmse == errors[r.Year, r.Month] for r in found)
+    last = [r for r in found if r.promoted][-1]
+    train = np.array([row[2:] for row in rows if row[1] < last.Month], float)
+    fit = np.linalg.lstsq(np.c_[np.ones(len(train)), train[:, :-1]], train[:, -1], rcond=None)[0]
+    assert np.allclose(PipelineModel.load(str(tmp_path)).stages[-1].coefficients, fit[1:], atol=1e-6)
+
+
 def test_drift_of_equal_and_of_separate_months(spark):
     rows = [(2031, 1, k, k, 5, 1, None) for k in (1, 2)] * 2 + [(2031, 2, k, k + 9, 5, None, 3) for k in (1, 2)]
     found = {r.column_name: tuple(r)[3:] for r in monthly.feature_drift(spark.createDataFrame(rows, MODEL)).collect()}
