@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -37,7 +38,7 @@ from tarmac.sources import read_table, scratch_dir
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-BLOCK_TOKENS = 4096
+BLOCK_TOKENS = 1 << 15
 #: Share of a block's ids that its width must hold, in percent.
 WIDTH_PERCENTILE = 95
 #: A file is closed once it holds this many tokens.
@@ -47,7 +48,7 @@ KEPT_WORDS = 250_000
 KEPT_CHARS = 40
 MAGIC = b"TOKENS01"
 #: Blocks read at once.
-READ_BLOCKS = 128
+READ_BLOCKS = 16
 
 #: Words whose pieces are found here as the library finds them: letters with one lower-case form and no composition.
 PLAIN = regex.compile("[\n!-~À-ÖØ-öø-ÿ]+")
@@ -77,7 +78,7 @@ class Remembered(dict):
 
 
 class PieceIds(Remembered):
-    """Token ids, as little-endian bytes, of the pieces that the vocabulary's library cuts words into."""
+    """Token ids, as 32-bit numbers side by side, of the pieces that the vocabulary's library cuts words into."""
 
     def __init__(self, library: Tokenizer):
         super().__init__()
@@ -86,7 +87,7 @@ class PieceIds(Remembered):
 
     def find(self, piece: str) -> bytes:
         letters = piece if piece.isascii() else "".join(self.letters[byte] for byte in piece.encode())
-        return np.array([token.id for token in self.model.tokenize(letters)], "<u4").tobytes()
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
 
 
 class WordIds(Remembered):
@@ -97,17 +98,18 @@ class WordIds(Remembered):
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
-        self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        special = [regex.escape(token.content) for token in self.library.get_added_tokens_decoder().values()]
+        self.special = regex.compile("|".join(special) or "(?!)")
         self.pieces = PieceIds(self.library)
 
     def find(self, word: str) -> bytes:
-        if PLAIN.fullmatch(word) and not any(token in word for token in self.special):
+        if PLAIN.fullmatch(word) and not self.special.search(word):
             return b"".join(map(self.pieces.__getitem__, PIECES.findall(word.lower())))
-        return np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split(" "))), "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, text.split(" "))), np.uint32)
 
 
 @lru_cache(maxsize=2)
@@ -181,7 +183,7 @@ class TokenWriter:
         self.tokens += len(ids)
         self.ends.append(self.tokens)
         self.ids.append(doc_id)
-        if self.waiting >= 64 * self.block_tokens:
+        if self.waiting >= 8 * self.block_tokens:
             self._write(self.waiting // self.block_tokens * self.block_tokens)
 
     def _write(self, n: int) -> None:
