@@ -31,8 +31,9 @@ WHOLE = 1_000_000_000
 #: Terms that a task counts before it hands the counts on, by source.
 HELD_TERMS = 800_000
 DOCUMENT = 1 << 40
-#: Text whose terms share a bucket, about.
-BUCKET_BYTES = 1 << 20
+#: Text whose terms share a bucket, at most about, and the least number of buckets.
+BUCKET_BYTES = 1 << 24
+BUCKETS = 256
 #: Counts that one task compares, about, and that it lays out at once.
 PART_COUNTS = 200_000
 TILE_COUNTS = 1 << 20
@@ -198,7 +199,7 @@ def divergence_report(documents: DataFrame, min_docs: int = MIN_DOCS, top: int =
     """
     # Most terms are rare and go once the counts of all tasks meet. Until then, counts travel in lists, a bucket of terms at a time.
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counts = documents.select("text", "lang", "source").mapInArrow(_term_counts(1 + size // BUCKET_BYTES), COUNTS)
+    counts = documents.select("text", "lang", "source").mapInArrow(_term_counts(max(BUCKETS, size // BUCKET_BYTES)), COUNTS)
     found = stored(counts.repartition("bucket").sortWithinPartitions("bucket")
                    .mapInArrow(_merged_counts(min_docs), "lang string, source string, term string, n long, of_lang long"), "terms")
     terms = found.where("term <> ''")
