@@ -168,7 +168,8 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
     def block_of(part: Column) -> Column:
         return F.pmod(F.xxhash64("label", part), F.lit(blocks))
 
-    every_team = F.explode(F.sequence(F.lit(0), F.lit(teams - 1)))
+    # Both sides of a cogroup need keys of one type: equal numbers of other types hash apart.
+    every_team = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(teams - 1).cast("long")))
     candidates = (rows.withColumn("block", block_of(F.pmod(F.xxhash64("row"), F.lit(parts)))).withColumn("team", every_team)
                   .select("block", "team", "row", "vec_id", "label", "vector").groupBy("block", "team"))
     anchors = rows.where("is_anchor").toDF(*rows.columns).withColumn("team", F.pmod(F.xxhash64("row"), F.lit(teams)))

@@ -48,6 +48,21 @@ def test_hard_negatives_match_brute_force(spark, size):
     assert want and sorted(tuple(r)[:6] for r in got.collect()) == want
 
 
+def test_hard_negatives_meet_every_block_when_partitions_stay_apart(spark):
+    draw = random.Random(6)
+    rows = [(k, [draw.gauss(0.2, 0.4) for _ in range(6)], draw.choice([0, 1, 2]), "x") for k in range(150)]
+    rows = [(k, [float(np.float32(x)) for x in v], label, x) for k, v, label, x in rows]
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        found = hard_negatives.hard_negatives(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 3 == 0, 3, 4, block_rows=32)
+        got = sorted(tuple(r)[:6] for r in found.collect())
+    finally:
+        spark.conf.set(name, before)
+    assert got == brute_negatives(rows, 3, 4)
+
+
 def test_hard_negatives_of_an_empty_table(spark):
     assert hard_negatives.hard_negatives(spark.createDataFrame([], VECTORS), F.lit(True)).count() == 0
 
