@@ -173,3 +173,12 @@ def test_late_lines_by_file(spark):
     got = {r.src_file: (r.covered_year, r.covered_month, r.n_rows, r.n_late, r.n_unreadable_month)
            for r in preparation.late_lines_by_file(raw_frame(spark, lines)).collect()}
     assert got == {"m3.csv": (0, 3, 8, 1, 1), "tie.csv": (0, 1, 2, 0, 0), "jan.csv": (2032, 1, 3, 1, 0)}
+
+
+def test_duplicates_are_exact_for_texts_with_control_characters(spark):
+    # Made-up texts that look like breaks between columns or like missing values.
+    texts = [None, "", "a", "\x1e", "\x1f", "\x1ee", "\x1eb", "a\x1f", "\x1fa", "\x1e\x1f", "\x1fe"]
+    rows = [(a, n, b) for a in texts for b in texts for n in (1, None)]
+    df = spark.createDataFrame(rows + rows[::3], "a string, n int, b string")
+    got = [tuple(r) for r in cleaning.drop_duplicate_rows(df).collect()]
+    assert len(got) == len(rows) and set(got) == set(rows)
