@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tarmac.plans import modelling, reports
@@ -48,3 +50,10 @@ def test_profile_reads_only_needed_columns(spark, sf0001):
     plan = _plan(reports.delay_by_month(spark, sf0001))
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "TailNum" not in read_schema and "FlightNum" not in read_schema
+
+
+@pytest.mark.parametrize("job, most", [(reports.drop_duplicate_rows, 1), (reports.prepare_model_table, 7)])
+def test_lines_are_compared_as_few_texts(spark, sf0001, job, most):
+    """Every text of a key takes memory of its own in each task that merges lines."""
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\]", _plan(job(spark, sf0001)))
+    assert keys and all(len(k.split(", ")) <= most for k in keys)
