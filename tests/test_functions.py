@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from tarmac.functions import departure_timestamp, hhmm_hour, lenient_int, residual_delay
+from tarmac.functions.parsing import lenient_ints
 
 
 def _one_col(spark, values, dtype="string"):
@@ -27,6 +28,13 @@ def test_lenient_int_unreadable_values_are_null(spark):
     assert got == [None] * len(values)
 
 
+def test_lenient_ints_read_as_lenient_int(spark):
+    # Made-up dirty inputs.
+    values = [None, "", "NA", " 12 ", "12.7", "-0", "1 2", ".5", "+5", "99999999999"]
+    df = _one_col(spark, values).select(lenient_int("v").alias("one"), lenient_ints(["v", "v"]).alias("all"))
+    assert all(r["all"] == [r.one, r.one] for r in df.collect())
+
+
 def test_hhmm_hour(spark):
     df = _one_col(spark, [5, 730, 2359, 2400, None], "int")
     got = [r.h for r in df.select(hhmm_hour("v").alias("h")).collect()]
