@@ -255,3 +255,21 @@ def test_a_later_request_replaces_an_earlier_model(spark, sf0001, tmp_path):
     assert abs(result.report[result.best_index][3] - last.best_cv_rmse) < 1e-6
     kept = CrossValidatorModel.load(f"{tmp_path}/{last.model_folder}")
     assert abs(min(kept.avgMetrics) - last.best_cv_rmse) < 1e-9
+
+
+def test_linear_tuning_on_sums_equals_tuning_on_rows(spark):
+    rows = spark.range(900).selectExpr(
+        "xxhash64(id) AS row_key", "cast(pmod(hash(id, 1), 90) - 20 AS int) AS DepDelay", "cast(pmod(hash(id, 2), 30) AS int) AS TaxiOut",
+        "cast(pmod(hash(id, 3), 2400) AS int) AS DepTime", "cast(pmod(hash(id, 3), 2400) / 2 + pmod(hash(id, 4), 900) AS int) AS CRSArrTime"
+    ).selectExpr("*", "cast(DepDelay + TaxiOut / 3 + DepTime / 200 + pmod(hash(row_key), 25) AS int) AS ArrDelay")
+    summed = training.tune(spark, rows, training.linear_spec(), None)
+    spec = training.linear_spec()
+    spec.summed = ()
+    regression = spec.pipeline.getStages()[-1]
+    regression.clear(regression.weightCol)
+    whole = training.tune(spark, rows, spec, None)
+    assert summed.n_rows == whole.n_rows and summed.best_index == whole.best_index
+    assert abs(summed.test_rmse - whole.test_rmse) < 1e-6
+    assert all(abs(a - b) < 1e-6 for a, b in zip(summed.cv_model.avgMetrics, whole.cv_model.avgMetrics))
+    a, b = (r.cv_model.bestModel.stages[-1] for r in (summed, whole))
+    assert abs(a.intercept - b.intercept) < 1e-6 and abs(a.coefficients.toArray() - b.coefficients.toArray()).max() < 1e-6
