@@ -273,3 +273,10 @@ def test_linear_tuning_on_sums_equals_tuning_on_rows(spark):
     assert all(abs(a - b) < 1e-6 for a, b in zip(summed.cv_model.avgMetrics, whole.cv_model.avgMetrics))
     a, b = (r.cv_model.bestModel.stages[-1] for r in (summed, whole))
     assert abs(a.intercept - b.intercept) < 1e-6 and abs(a.coefficients.toArray() - b.coefficients.toArray()).max() < 1e-6
+
+
+def test_feature_importances_clean_the_rows_once_for_both_models(spark, sf0001, monkeypatch):
+    cleaned, clean = [], training.keyed_model_rows
+    monkeypatch.setattr(training, "keyed_model_rows", lambda raw: cleaned.append(raw) or clean(raw))
+    rows = modelling.model_feature_importance(spark, sf0001).collect()
+    assert len(cleaned) == 1 and len(rows) == 8
